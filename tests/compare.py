@@ -24,8 +24,13 @@ def duck(base: str, sql: str) -> pd.DataFrame:
 
 
 def _norm_value(v):
-    if v is None:
+    if v is None or v is pd.NA or v is pd.NaT:
         return None
+    if isinstance(v, (pd.Timestamp,)) or type(v).__name__ == "datetime64":
+        v = pd.Timestamp(v)
+        if v.tzinfo is not None:
+            v = v.tz_convert("UTC").tz_localize(None)
+        return ("ts", v.value)
     if isinstance(v, float):
         if math.isnan(v):
             return None
@@ -37,7 +42,10 @@ def _norm_value(v):
             v = v.tz_convert("UTC").tz_localize(None)
         return v.to_datetime64()
     if hasattr(v, "tolist") and not isinstance(v, (str, bytes)):
-        return tuple(_norm_value(x) for x in v.tolist())
+        items = v.tolist()
+        if not isinstance(items, (list, tuple)):
+            return _norm_value(items)
+        return tuple(_norm_value(x) for x in items)
     if isinstance(v, (list, tuple)):
         return tuple(_norm_value(x) for x in v)
     if isinstance(v, dict):
