@@ -25,6 +25,8 @@ CASES = [
     ("corpus", "duplicate_files", "corpus_sql", "DUPLICATE_FILES"),
     ("corpus", "repo_churn", "corpus_sql", "REPO_CHURN"),
     ("corpus", "late_arrivals", "corpus_sql", "LATE_ARRIVALS"),
+    ("corpus", "files_as_of", "corpus_sql", "FILES_AS_OF"),
+    ("corpus", "language_trend", "corpus_sql", "LANGUAGE_TREND"),
     ("quality", "test_results_dedup", "quality_sql", "TEST_RESULTS_DEDUP"),
     ("quality", "test_summary", "quality_sql", "TEST_SUMMARY"),
     ("quality", "latest_test_status", "quality_sql", "LATEST_TEST_STATUS"),

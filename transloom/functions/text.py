@@ -12,8 +12,12 @@ regular expressions, so the Python character classes are spelled out:
 
 from __future__ import annotations
 
+from decimal import ROUND_HALF_UP, Decimal
+
+import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType
 
 # Python's whitespace characters (str.isspace), as a Java character-class body.
 PY_WS_BODY = (r"\t\n\x{0B}\f\r\x{1C}-\x{1F} \x{85}\x{A0}\x{1680}\x{2000}-\x{200A}"
@@ -126,12 +130,10 @@ def round_half_up_exact(x: Column, places: int = 2) -> Column:
 
 
 def _round_half_up_udf(places: int):
-    import pandas as pd
-    from decimal import ROUND_HALF_UP, Decimal
 
     quantum = Decimal(1).scaleb(-places)
 
-    @F.pandas_udf("double")
+    @F.pandas_udf(DoubleType())
     def _round(values: pd.Series) -> pd.Series:
         def one(v):
             if v is None or v != v or v in (float("inf"), float("-inf")):

@@ -83,9 +83,13 @@ def java_nodes(texts: DataFrame) -> DataFrame:
     return class_rows.unionByName(method_rows)
 
 
+def _tagged(kind: str):
+    """An element function tagging a matched name with its node kind."""
+    return lambda n: F.struct(F.lit(kind).alias("kind"), n.alias("name"))
+
+
 def _kind_nodes(texts: DataFrame, language: str, rules: list[tuple[str, str]]) -> DataFrame:
-    arrays = [F.transform(_all(F.col("text"), pat, 1), lambda n, k=kind: F.struct(F.lit(k).alias("kind"), n.alias("name")))
-              for kind, pat in rules]
+    arrays = [F.transform(_all(F.col("text"), pat, 1), _tagged(kind)) for kind, pat in rules]
     t = texts.filter(F.col("language") == language).select(*KEY, F.concat(*arrays).alias("nodes"))
     return t.select(*KEY, F.posexplode("nodes").alias("ordinal", "n")).select(
         *KEY, "ordinal", F.col("n.kind").alias("kind"), F.col("n.name").alias("name"))

@@ -19,6 +19,17 @@ BROADCAST_MAX_ROWS = 1_000_000
 MAPPING_KEY = ["kind", "source_lang", "target_lang", "source_name"]
 
 
+_COUNTS: dict[tuple[int, int], int] = {}
+
+
+def _rows(df: DataFrame) -> int:
+    """Row count of a lookup, remembered per session and plan (lookups are immutable inputs)."""
+    key = (id(df.sparkSession), df.semanticHash())
+    if key not in _COUNTS:
+        _COUNTS[key] = df.count()
+    return _COUNTS[key]
+
+
 def bounded(side: DataFrame, proof: list[DataFrame] | None = None,
             max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
     """``side`` marked for broadcast when the tables bounding its size are small.
@@ -26,7 +37,7 @@ def bounded(side: DataFrame, proof: list[DataFrame] | None = None,
     ``proof`` lists tables whose total row count bounds the rows of ``side``
     (for example, the lookup it is derived from); without it ``side`` is counted.
     """
-    total = sum(t.count() for t in (proof or [side]))
+    total = sum(_rows(t) for t in (proof or [side]))
     return F.broadcast(side) if total <= max_rows else side
 
 

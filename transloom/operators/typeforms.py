@@ -1,0 +1,45 @@
+"""Parameterised and optional annotations mapped to Rust and Go at any depth.
+
+Distinct annotations are mapped once each: occurrences are counted first, then
+every distinct annotation meets its target's type lookup (one broadcast map per
+target) and a small Arrow-batched helper parses and renders it. Only distinct
+annotation texts cross into Python, never the corpus.
+"""
+
+from __future__ import annotations
+
+import pandas as pd
+from pyspark import cloudpickle
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
+
+from transloom.operators import typeparse
+from transloom.operators.migrate import TARGETS, annotation_uses, type_targets
+from transloom.operators.lookups import bounded
+
+cloudpickle.register_pickle_by_value(typeparse)
+
+
+@F.pandas_udf(StringType())
+def _render(text: pd.Series, target: pd.Series, keys: pd.Series, values: pd.Series) -> pd.Series:
+    return pd.Series([typeparse.render_or_none(t, g, list(k) if k is not None else [],
+                                               list(v) if v is not None else [])
+                      for t, g, k, v in zip(text, target, keys, values)])
+
+
+def map_generic_types(tree: DataFrame, effective: DataFrame) -> DataFrame:
+    """Target type of every distinct parameterised or optional annotation, with its uses.
+
+    ``List``, ``Dict`` and ``Set`` fold to their built-in names before lookup;
+    ``Optional[T]`` and unions with ``None`` become nullable (Rust ``Option<T>``,
+    Go ``*T``). ``target_type`` is null for text that is not a type expression.
+    """
+    uses = (annotation_uses(tree).filter(F.col("annotation").rlike(r"[\[|]"))
+            .groupBy("annotation").agg(F.count(F.lit(1)).alias("uses")))
+    maps = bounded(type_targets(effective).groupBy("target_lang").agg(
+        F.collect_list("annotation").alias("keys"), F.collect_list("mapped").alias("values")), proof=[effective])
+    per_target = uses.select(F.explode(F.array(*[F.lit(t) for t in TARGETS])).alias("target_lang"),
+                             "annotation", "uses").join(maps, "target_lang", "left")
+    return per_target.select("target_lang", "annotation",
+                             _render("annotation", "target_lang", "keys", "values").alias("target_type"), "uses")

@@ -1,0 +1,138 @@
+"""Parsing and rendering of Python type annotations, as a small per-value helper.
+
+``render`` turns annotation text such as ``Dict[str,List[int]]`` or
+``Optional[User]`` into Rust or Go type text, looking leaf names up in a given
+mapping. It imports nothing from the package, so workers can run it as is.
+"""
+
+from __future__ import annotations
+
+import re
+
+_TOKEN = re.compile(r"\s*(?:(?P<name>[A-Za-z_][\w.]*)|(?P<str>'[^']*'|\"[^\"]*\")|(?P<punct>[\[\],|])|(?P<other>\S))")
+
+# Generic names folded to the built-in spelling before lookup.
+FOLDED = {"List": "list", "Dict": "dict", "Set": "set", "FrozenSet": "frozenset", "Tuple": "tuple",
+          "Type": "type", "typing.List": "list", "typing.Dict": "dict", "typing.Set": "set"}
+
+
+class _Node:
+    def __init__(self, name, args=None, nullable=False):
+        self.name, self.args, self.nullable = name, args or [], nullable
+
+
+def _tokens(text: str):
+    for m in _TOKEN.finditer(text):
+        if m.group("name"):
+            yield "name", m.group("name")
+        elif m.group("str"):
+            yield "name", m.group("str")[1:-1].strip()
+        elif m.group("punct"):
+            yield m.group("punct"), m.group("punct")
+        else:
+            yield "other", m.group("other")
+
+
+def parse(text: str) -> _Node:
+    toks = list(_tokens(text))
+    pos = 0
+
+    def term():
+        nonlocal pos
+        kind, val = toks[pos]
+        if kind != "name":
+            raise ValueError(f"unexpected {val!r}")
+        pos += 1
+        node = _Node(val)
+        if pos < len(toks) and toks[pos][0] == "[":
+            pos += 1
+            while True:
+                node.args.append(union())
+                if toks[pos][0] == ",":
+                    pos += 1
+                    continue
+                if toks[pos][0] == "]":
+                    pos += 1
+                    break
+                raise ValueError("expected ',' or ']'")
+        return node
+
+    def union():
+        nonlocal pos
+        parts = [term()]
+        while pos < len(toks) and toks[pos][0] == "|":
+            pos += 1
+            parts.append(term())
+        return _union(parts)
+
+    node = union()
+    if pos != len(toks):
+        raise ValueError("trailing text")
+    return node
+
+
+def _union(parts):
+    rest = [p for p in parts if p.name != "None"]
+    if len(rest) == 1 and len(rest) < len(parts):
+        rest[0].nullable = True
+        return rest[0]
+    if len(parts) == 1:
+        return parts[0]
+    return _Node("Union", parts)
+
+
+def _normalise(node: _Node) -> _Node:
+    node.args = [_normalise(a) for a in node.args]
+    if node.name in ("Optional", "typing.Optional") and len(node.args) == 1:
+        inner = node.args[0]
+        inner.nullable = True
+        return inner
+    if node.name in ("Union", "typing.Union"):
+        return _union(node.args)
+    return node
+
+
+def render(text: str, target: str, mapping: dict[str, str]) -> str:
+    """Target type text of an annotation; unknown leaf names pass through."""
+    node = _normalise(parse(text))
+    return _render(node, target, mapping)
+
+
+def _render(node: _Node, target: str, mapping: dict[str, str]) -> str:
+    name = FOLDED.get(node.name, node.name)
+    args = [_render(a, target, mapping) for a in node.args]
+    if target == "rust":
+        if name == "list" and len(args) == 1:
+            out = f"Vec<{args[0]}>"
+        elif name == "dict" and len(args) == 2:
+            out = f"HashMap<{args[0]}, {args[1]}>"
+        elif name in ("set", "frozenset") and len(args) == 1:
+            out = f"HashSet<{args[0]}>"
+        elif name == "tuple" and args:
+            out = "(" + ", ".join(args) + ("," if len(args) == 1 else "") + ")"
+        elif args:
+            out = f"{mapping.get(name, name)}<{', '.join(args)}>"
+        else:
+            out = mapping.get(name, name)
+        return f"Option<{out}>" if node.nullable else out
+    if name == "list" and len(args) == 1:
+        out = f"[]{args[0]}"
+    elif name == "dict" and len(args) == 2:
+        out = f"map[{args[0]}]{args[1]}"
+    elif name in ("set", "frozenset") and len(args) == 1:
+        out = f"map[{args[0]}]bool"
+    elif name == "tuple" and args:
+        out = "struct{ " + "; ".join(f"F{i} {a}" for i, a in enumerate(args)) + " }"
+    elif args:
+        out = f"{mapping.get(name, name)}[{', '.join(args)}]"
+    else:
+        out = mapping.get(name, name)
+    return f"*{out}" if node.nullable else out
+
+
+def render_or_none(text, target, keys, values):
+    """``render`` with the mapping given as key and value lists; None when the text does not parse."""
+    try:
+        return render(text, target, dict(zip(keys, values)))
+    except (ValueError, IndexError):
+        return None

@@ -65,6 +65,11 @@ def language_distribution(spark: SparkSession, base: str) -> DataFrame:
     return files.language_distribution(live_files(spark, base))
 
 
+def repo_profiles(spark: SparkSession, base: str) -> DataFrame:
+    """Repository profiles, computed (not written)."""
+    return files.repo_manifest(live_files(spark, base))
+
+
 def repo_manifest(spark: SparkSession, base: str, out_dir: str | None = None) -> DataFrame:
     """Profile every repository and write the manifest table."""
     out = out_dir or new_run_dir(spark, "repo_manifest")

@@ -140,3 +140,29 @@ SELECT repo, count(*) AS rows, count(*) FILTER (WHERE lag > 86400) AS late_rows,
           SELECT 1 FROM valid o WHERE o.repo = l.repo AND o.path = l.path
             AND o.committed_at > l.committed_at AND o.ingested_at < l.ingested_at)) AS superseded_late
 FROM l GROUP BY repo"""
+
+# The live set as of 2026-04-01 00:00 UTC: only rows both made and delivered by then.
+FILES_AS_OF = f"""WITH {CURRENT_FILES_CTE.replace(
+    "NOT (lower(trim(op)) = 'upsert' AND content IS NULL)",
+    "NOT (lower(trim(op)) = 'upsert' AND content IS NULL) AND committed_at <= TIMESTAMPTZ '2026-04-01 00:00:00+00' "
+    "AND ingested_at <= TIMESTAMPTZ '2026-04-01 00:00:00+00'")} SELECT * FROM cur"""
+
+_LANG_CASE = """CASE lower(regexp_extract(regexp_extract(path, '[^/]*$'), '^.+(\\.[^.]*)$', 1))
+      WHEN '.py' THEN 'python' WHEN '.java' THEN 'java' WHEN '.go' THEN 'go'
+      WHEN '.rs' THEN 'rust' WHEN '.js' THEN 'javascript' WHEN '.ts' THEN 'typescript'
+      WHEN '.cpp' THEN 'cpp' WHEN '.c' THEN 'c' WHEN '.cs' THEN 'csharp'
+      WHEN '.rb' THEN 'ruby' WHEN '.kt' THEN 'kotlin' WHEN '.swift' THEN 'swift' END"""
+
+# Live source files per language at each month end, month by month.
+LANGUAGE_TREND = f"""WITH {VALID_FEED},
+months AS (SELECT unnest(generate_series(
+    date_trunc('month', (SELECT min(committed_at) FROM source_files)),
+    date_trunc('month', (SELECT max(ingested_at) FROM source_files)), INTERVAL 1 MONTH)) AS m),
+vis AS (SELECT months.m, v.* FROM months JOIN valid v
+        ON v.committed_at < months.m + INTERVAL 1 MONTH AND v.ingested_at < months.m + INTERVAL 1 MONTH),
+r AS (SELECT *, row_number() OVER (PARTITION BY m, repo, path ORDER BY {_RANK}) AS rn FROM vis),
+cur AS (SELECT * FROM r WHERE rn = 1 AND op_n = 'upsert'
+        AND NOT regexp_matches(path, '(^|/)(\\.git|__pycache__|node_modules|\\.venv|venv|dist|build|target|\\.idea|\\.vscode)/')),
+lang AS (SELECT m, {_LANG_CASE} AS language, octet_length(content) AS size FROM cur)
+SELECT m AS month, language, count(*) AS files, sum(size) AS bytes
+FROM lang WHERE language IS NOT NULL GROUP BY ALL"""
