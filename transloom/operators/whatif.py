@@ -14,10 +14,17 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from transloom.functions.text import round_half_up_exact, strip_ws
+from transloom.functions.text import strip_ws
 from transloom.operators.lookups import bounded
 
 RUN = ["scenario", "run_id"]
+# Exact decimal type for sums of deltas and scores; doubles convert through their
+# shortest decimal text, so 0.37 counts as 0.37 and sums do not depend on order.
+EXACT = "decimal(30,12)"
+
+
+def exact(col) -> Column:
+    return (F.col(col) if isinstance(col, str) else col).cast(EXACT)
 CLEAN_COLUMNS = ["entry_id", "scenario", "run_id", "step", "action", "intensity", "logged_at", "known"]
 
 
@@ -54,7 +61,7 @@ def action_deltas(clean: DataFrame, effects: DataFrame) -> DataFrame:
     eff = bounded(distinct_effects(effects), proof=[effects])
     return (clean.join(eff, "action", "inner")
             .select("entry_id", "scenario", "run_id", "step", "action", "variable",
-                    (F.col("unit_delta") * F.col("intensity")).alias("delta")))
+                    (exact("unit_delta") * exact("intensity")).cast("double").alias("delta")))
 
 
 def variables(world: DataFrame, deltas: DataFrame) -> DataFrame:
@@ -87,10 +94,11 @@ def final_state(clean: DataFrame, deltas: DataFrame, world: DataFrame, effects:
     one small row per pair rather than the log itself.
     """
     runs = clean.select(*RUN).distinct()
-    sums = deltas.groupBy(*RUN, "variable").agg(F.sum("delta").alias("total"))
+    sums = deltas.groupBy(*RUN, "variable").agg(F.sum(exact("delta")).alias("total"))
     dense = _dense(runs, variables(world, deltas), proof=[world, effects])
+    value = exact("initial_value") + F.coalesce("total", F.lit(0).cast(EXACT))
     return (dense.join(sums, [*RUN, "variable"], "left")
-            .select(*RUN, "variable", (F.col("initial_value") + F.coalesce("total", F.lit(0.0))).alias("value")))
+            .select(*RUN, "variable", value.cast("double").alias("value")))
 
 
 def state_trajectory(clean: DataFrame, deltas: DataFrame, world: DataFrame,
@@ -103,23 +111,24 @@ def state_trajectory(clean: DataFrame, deltas: DataFrame, world: DataFrame,
     steps = (clean.select(*RUN, "step").distinct()
              .unionByName(clean.select(*RUN).distinct().withColumn("step", F.lit(0).cast("long")))
              .distinct())
-    per_step = deltas.groupBy(*RUN, "variable", "step").agg(F.sum("delta").alias("d"))
+    per_step = deltas.groupBy(*RUN, "variable", "step").agg(F.sum(exact("delta")).alias("d"))
     runs_vars = _dense(clean.select(*RUN).distinct(), variables(world, deltas), proof=[world, effects])
     dense = runs_vars.join(steps, RUN, "inner")
     d = dense.join(per_step, [*RUN, "variable", "step"], "left")
     w = Window.partitionBy(*RUN, "variable").orderBy("step")
-    after = F.col("initial_value") + F.sum(F.coalesce("d", F.lit(0.0))).over(
+    after = exact("initial_value") + F.sum(F.coalesce("d", F.lit(0).cast(EXACT))).over(
         w.rowsBetween(Window.unboundedPreceding, 0))
-    d = d.withColumn("value_after", after)
+    d = d.withColumn("value_after", after.cast("double"))
     d = d.withColumn("value_before", F.coalesce(F.lag("value_after").over(w), F.col("value_after")))
     return d.select(*RUN, "step", "variable", "value_before", "value_after")
 
 
-def scorecard(state: DataFrame, metrics: DataFrame) -> DataFrame:
+def scorecard(state: DataFrame, metrics: DataFrame, exact_scores: bool = False) -> DataFrame:
     """Metric scores of every run, clamped below where a bound is set, plus their mean.
 
     Each run is paired with every metric (a bounded lookup); a run lacking the
-    metric's variable uses the metric's default value.
+    metric's variable uses the metric's default value. Scores are computed in
+    exact decimals; ``exact_scores`` keeps them so for averaging.
     """
     runs = state.select(*RUN).distinct()
     m = metrics.select("metric", "variable", "intercept", "slope", "lower_bound", "default_value")
@@ -128,18 +137,23 @@ def scorecard(state: DataFrame, metrics: DataFrame) -> DataFrame:
     pairs = (runs.withColumn("_k", F.lit(1)).join(m_list, "_k")
              .select(*RUN, F.explode("ms").alias("m")).select(*RUN, "m.*"))
     x = pairs.join(state, [*RUN, "variable"], "left")
-    raw = F.col("intercept") + F.col("slope") * F.coalesce(F.col("value"), F.col("default_value"))
-    score = F.when(F.col("lower_bound").isNotNull() & (raw < F.col("lower_bound")),
-                   F.col("lower_bound")).otherwise(raw)
+    raw = exact("intercept") + exact("slope") * exact(F.coalesce(F.col("value"), F.col("default_value")))
+    score = F.when(F.col("lower_bound").isNotNull() & (raw < exact("lower_bound")),
+                   exact("lower_bound")).otherwise(raw)
     scores = x.select(*RUN, "metric", score.alias("score"))
     overall = scores.groupBy(*RUN).agg(F.avg("score").alias("score")).withColumn("metric", F.lit("overall"))
-    return scores.unionByName(overall)
+    out = scores.unionByName(overall)
+    return out if exact_scores else out.withColumn("score", F.col("score").cast("double"))
 
 
 def mean_scores(scores: DataFrame) -> DataFrame:
-    """Mean score per scenario and metric over its runs, rounded to two places."""
+    """Mean score per scenario and metric over its runs, rounded to two places.
+
+    The mean is taken over exact decimal scores and rounded half away from zero
+    on its exact decimal value (Spark rounds decimals half up).
+    """
     return scores.groupBy("scenario", "metric").agg(
-        round_half_up_exact(F.avg("score")).alias("mean_score"), F.count(F.lit(1)).alias("runs"))
+        F.round(F.avg(exact("score")), 2).cast("double").alias("mean_score"), F.count(F.lit(1)).alias("runs"))
 
 
 def rank_scenarios(means: DataFrame) -> DataFrame:

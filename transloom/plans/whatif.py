@@ -55,7 +55,8 @@ def scorecard(spark: SparkSession, base: str) -> DataFrame:
 
 
 def mean_scores(spark: SparkSession, base: str) -> DataFrame:
-    return whatif.mean_scores(scorecard(spark, base))
+    exact = whatif.scorecard(final_state(spark, base), _t(spark, base).metric_defs, exact_scores=True)
+    return whatif.mean_scores(exact)
 
 
 def rank_scenarios(spark: SparkSession, base: str) -> DataFrame:

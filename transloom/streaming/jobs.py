@@ -51,7 +51,10 @@ def _run(stream: DataFrame, handler, checkpoint: str):
     """Process everything available now, batch by batch, then stop (resumable from ``checkpoint``)."""
     query = (stream.writeStream.foreachBatch(handler).option("checkpointLocation", checkpoint)
              .trigger(availableNow=True).start())
-    query.awaitTermination()
+    try:
+        query.awaitTermination()
+    finally:
+        query.stop()
     return query
 
 
@@ -261,7 +264,7 @@ def read_test_summary(spark: SparkSession, root: str) -> DataFrame:
 
 SUM_SCHEMA = T.StructType([
     T.StructField("scenario", T.StringType()), T.StructField("run_id", T.LongType()),
-    T.StructField("variable", T.StringType()), T.StructField("total", T.DoubleType())])
+    T.StructField("variable", T.StringType()), T.StructField("total", T.DecimalType(30, 12))])
 
 
 def final_state_stream(spark: SparkSession, log_folder: str, effects: DataFrame, world: DataFrame, root: str,
@@ -280,14 +283,16 @@ def final_state_stream(spark: SparkSession, log_folder: str, effects: DataFrame,
         clean = batch.select("scenario", "run_id", whatif.normalise_action(F.col("action")).alias("action"),
                              F.coalesce("intensity", F.lit(1.0)).alias("intensity"))
         deltas = clean.join(F.broadcast(eff), "action", "inner").select(
-            "scenario", "run_id", "variable", (F.col("unit_delta") * F.col("intensity")).alias("delta"))
+            "scenario", "run_id", "variable",
+            (whatif.exact("unit_delta") * whatif.exact("intensity")).cast("double").cast(whatif.EXACT).alias("delta"))
         marks = clean.select("scenario", "run_id", F.lit(None).cast("string").alias("variable"),
-                             F.lit(0.0).alias("delta"))
+                             F.lit(0).cast(whatif.EXACT).alias("delta"))
         b = deltas.unionByName(marks).groupBy("scenario", "run_id", "variable").agg(F.sum("delta").alias("d"))
         prev = sums.rows(before=batch_id)
         cond = [b.scenario == prev.scenario, b.run_id == prev.run_id, b.variable.eqNullSafe(prev.variable)]
         upd = b.join(prev, cond, "left").select(b.scenario, b.run_id, b.variable,
-                                               (F.coalesce(prev.total, F.lit(0.0)) + b.d).alias("total"),
+                                               (F.coalesce(prev.total, F.lit(0).cast(whatif.EXACT)) + b.d)
+                                               .cast(whatif.EXACT).alias("total"),
                                                F.lit(False).alias("deleted"))
         sums.write(upd, batch_id)
 
@@ -303,6 +308,6 @@ def read_final_state(spark: SparkSession, root: str, world: DataFrame, effects:
     vars_df = whatif.variables(world, changed.select("variable"))
     dense = whatif._dense(runs, vars_df, proof=[world, effects])
     s = sums.filter(F.col("variable").isNotNull())
+    value = whatif.exact("initial_value") + F.coalesce("total", F.lit(0).cast(whatif.EXACT))
     return (dense.join(s, ["scenario", "run_id", "variable"], "left")
-            .select("scenario", "run_id", "variable",
-                    (F.col("initial_value") + F.coalesce("total", F.lit(0.0))).alias("value")))
+            .select("scenario", "run_id", "variable", value.cast("double").alias("value")))
