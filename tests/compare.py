@@ -83,3 +83,8 @@ def assert_same(spark_df, base: str, sql: str, columns: list[str] | None = None)
     for g, w in zip(got, want):
         assert g == w, f"first difference:\n spark  {g}\n duckdb {w}"
     return len(got)
+
+
+def data_dir() -> str:
+    """The folder holding the sf0.001, sf0.01 and sf0.1 tables and the odd copy."""
+    return os.environ["TEST_DATA_DIR"]

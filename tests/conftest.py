@@ -12,9 +12,7 @@ import tempfile
 import pytest
 from pyspark.sql import SparkSession
 
-
-def data_dir() -> str:
-    return os.environ["TEST_DATA_DIR"]
+from compare import data_dir
 
 
 @pytest.fixture(scope="session")

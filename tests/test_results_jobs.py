@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 import brute
 from compare import assert_same, duck
-from conftest import data_dir
+from compare import data_dir
 from transloom.plans import (code, corpus, corpus_sql, migration, quality, quality_sql, streams,
                              translate, whatif, whatif_sql)
 

@@ -8,7 +8,7 @@ import os
 import pytest
 
 from compare import assert_same
-from conftest import data_dir
+from compare import data_dir
 
 # (plan module, job, SQL module, SQL constant)
 CASES = [

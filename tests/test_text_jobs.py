@@ -12,7 +12,7 @@ import pytest
 
 import brute
 from compare import duck
-from conftest import data_dir
+from compare import data_dir
 from transloom.plans import code, corpus, migration, mappings_sql
 
 FOLDERS = ["sf0.001", "odd"]

@@ -8,7 +8,7 @@ table is ordinary DataFrame work.
 from __future__ import annotations
 
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -69,76 +69,82 @@ def parse_status(texts: DataFrame, py_errors: DataFrame) -> DataFrame:
     return t.select(*KEY, "language", status.alias("status"), error.alias("error"))
 
 
-def _flat(df: DataFrame, language: str) -> DataFrame:
-    """A light extractor's rows as children of one module row per file."""
-    base = {c: F.lit(None).cast(t) for c, t in [
-        ("docstring", "string"), ("type_name", "string"), ("value", "string"),
-        ("import_names", "array<string>"), ("is_async", "boolean"), ("bases", "array<string>"),
-        ("level", "int"), ("fn_index", "int"), ("error", "string"), ("parent_kind", "string"),
-        ("parent_name", "string"), ("params", "array<struct<name:string,type_name:string>>")]}
-    return df.select(*KEY, F.lit(language).alias("language"), *[v.alias(k) for k, v in base.items()],
-                     "node_id", "parent_id", "last_id", "ordinal", "depth", "kind", "name", "line")
+_EXTRA_NULLS = [("docstring", "string"), ("type_name", "string"), ("value", "string"),
+                ("import_names", "array<string>"), ("is_async", "boolean"), ("bases", "array<string>"),
+                ("level", "int"), ("fn_index", "int"), ("parent_kind", "string"), ("parent_name", "string"),
+                ("params", "array<struct<name:string,type_name:string>>")]
+
+
+def _node(node_id, parent_id, last_id, ordinal, depth, kind, name, parent_kind=None, parent_name=None) -> Column:
+    lit = lambda v, t: v if isinstance(v, Column) else F.lit(v).cast(t)
+    return F.struct(lit(node_id, "int").alias("node_id"), lit(parent_id, "int").alias("parent_id"),
+                    lit(last_id, "int").alias("last_id"), lit(ordinal, "int").alias("ordinal"),
+                    lit(depth, "int").alias("depth"), lit(kind, "string").alias("kind"),
+                    lit(name, "string").alias("name"), lit(parent_kind, "string").alias("parent_kind"),
+                    lit(parent_name, "string").alias("parent_name"))
+
+
+def _flat_nodes(rules: list[tuple[str, str]]) -> Column:
+    """Module row plus one child per match (functions first, then structs), numbered from 1."""
+    kids = F.concat(*[F.transform(extract._all(F.col("text"), pat, 1), extract._tagged(kind))
+                      for kind, pat in rules])
+    module = _node(0, None, F.size(kids), 0, 0, "module", None)
+    return F.concat(F.array(module), F.transform(kids, lambda k, i: _node(
+        i + 1, 0, i + 1, i, 1, k["kind"], k["name"], "module", None)))
+
+
+def _java_tree() -> Column:
+    """Module row, then each class followed by its copy of every method of the file."""
+    classes = extract._all(F.col("text"), extract.JAVA_CLASS, 1)
+    methods = extract._all(F.col("text"), extract.JAVA_METHOD, 1)
+    width = F.size(methods) + 1
+    module = _node(0, None, F.size(classes) * width, 0, 0, "module", None)
+    per_class = F.transform(classes, lambda c, ci: F.concat(
+        F.array(_node(1 + ci * width, 0, ci * width + width, ci, 1, "class", c, "module", None)),
+        F.transform(methods, lambda m, mi: _node(2 + ci * width + mi, 1 + ci * width, 2 + ci * width + mi,
+                                                 mi, 2, "function", m, "class", c))))
+    return F.concat(F.array(module), F.flatten(per_class))
+
+
+def light_nodes(texts: DataFrame) -> DataFrame:
+    """Node rows of every non-Python source file in one projection (no join, no shuffle).
+
+    Java, Go and Rust files get a module row and their pattern-matched nodes;
+    other languages get a module row with an error.
+    """
+    lang = F.col("language")
+    tree = (F.when(lang == "go", _flat_nodes(extract.GO_NODES))
+            .when(lang == "rust", _flat_nodes(extract.RUST_NODES))
+            .when(lang == "java", _java_tree())
+            .otherwise(F.array(_node(0, None, 0, 0, 0, "module", None))))
+    error = F.when(~lang.isin(*PARSED_LANGUAGES), F.concat(F.lit("no syntax extractor for language "), lang))
+    rows = (texts.filter(lang != "python")
+            .select(*KEY, "language", error.alias("error"), F.explode(tree).alias("n")))
+    return rows.select(*KEY, "language", "n.*", F.when(F.col("n.node_id") == 0, F.col("error")).alias("error"),
+                       F.lit(0).alias("line"),
+                       *[F.lit(None).cast(t).alias(c) for c, t in _EXTRA_NULLS if c not in ("parent_kind", "parent_name")])
 
 
 def corpus_nodes(texts: DataFrame) -> DataFrame:
     """Node rows of every source file, all languages in one schema.
 
-    Python files get their full tree. Java classes are children of the module
-    and their methods children of each class; Go and Rust functions and structs
-    are children of the module. Every other language gets one module row with
-    an error, so the table accounts for every file.
+    Python files get their full tree from the parser; the other languages come
+    from one projection over their text. Every file has a module row (node 0),
+    which carries the error of a file that could not be parsed or has no
+    extractor, so the table accounts for every file.
     """
     py = python_nodes(texts).withColumn("language", F.lit("python"))
-    cols = py.columns
-    mod_cols = dict(node_id=F.lit(0), parent_id=F.lit(None).cast("int"), ordinal=F.lit(0), depth=F.lit(0),
-                    kind=F.lit("module"), name=F.lit(None).cast("string"), line=F.lit(0))
-
-    parts = []
-    # Go and Rust: flat children numbered from 1 in extraction order.
-    for lang, fn in (("go", extract.go_nodes), ("rust", extract.rust_nodes)):
-        rows = fn(texts)
-        counts = rows.groupBy(*KEY).agg(F.count(F.lit(1)).cast("int").alias("n"))
-        mods = texts.filter(F.col("language") == lang).select(*KEY).join(counts, KEY, "left")
-        mods = mods.select(*KEY, *[v.alias(k) for k, v in mod_cols.items()],
-                           F.coalesce("n", F.lit(0)).alias("last_id"))
-        kids = rows.select(*KEY, (F.col("ordinal") + 1).alias("node_id"), F.lit(0).alias("parent_id"),
-                           (F.col("ordinal") + 1).alias("last_id"), "ordinal", F.lit(1).alias("depth"),
-                           "kind", "name", F.lit(0).alias("line"))
-        parts.append(_flat(mods.unionByName(kids), lang))
-    # Java: class k at pre-order position, each followed by its copy of the file's methods.
-    j = extract.java_nodes(texts)
-    per_file = j.groupBy(*KEY).agg(
-        F.count_if(F.col("kind") == "function").alias("nm_total"),
-        F.count_if(F.col("kind") == "class").alias("nc"))
-    per_file = per_file.withColumn("nm", F.when(F.col("nc") > 0, F.col("nm_total") / F.col("nc")).cast("int"))
-    jj = j.join(per_file.select(*KEY, "nm", "nc"), KEY)
-    class_id = 1 + F.col("class_ordinal") * (F.col("nm") + 1)
-    jrows = jj.select(
-        *KEY,
-        F.when(F.col("kind") == "class", class_id).otherwise(class_id + 1 + F.col("method_ordinal")).alias("node_id"),
-        F.when(F.col("kind") == "class", F.lit(0)).otherwise(class_id).alias("parent_id"),
-        F.when(F.col("kind") == "class", class_id + F.col("nm")).otherwise(class_id + 1 + F.col("method_ordinal")).alias("last_id"),
-        F.when(F.col("kind") == "class", F.col("class_ordinal")).otherwise(F.col("method_ordinal")).alias("ordinal"),
-        F.when(F.col("kind") == "class", F.lit(1)).otherwise(F.lit(2)).alias("depth"),
-        "kind", "name", F.lit(0).alias("line"))
-    jmods = texts.filter(F.col("language") == "java").select(*KEY).join(per_file, KEY, "left")
-    jmods = jmods.select(*KEY, *[v.alias(k) for k, v in mod_cols.items()],
-                         F.coalesce(F.col("nc") * (F.col("nm") + 1), F.lit(0)).cast("int").alias("last_id"))
-    parts.append(_flat(jmods.unionByName(jrows), "java"))
-    # Other languages: one module row with an error.
-    other = texts.filter(~F.col("language").isin(*PARSED_LANGUAGES)).select(*KEY, "language")
-    other = other.select(*KEY, "language", *[v.alias(k) for k, v in mod_cols.items()], F.lit(0).alias("last_id"))
-    other = other.select(*KEY, F.col("language"), *[F.lit(None).cast(t).alias(c) for c, t in [
-        ("docstring", "string"), ("type_name", "string"), ("value", "string"),
-        ("import_names", "array<string>"), ("is_async", "boolean"), ("bases", "array<string>"),
-        ("level", "int"), ("fn_index", "int"), ("parent_kind", "string"), ("parent_name", "string"),
-        ("params", "array<struct<name:string,type_name:string>>")]],
-        F.concat(F.lit("no syntax extractor for language "), F.col("language")).alias("error"),
-        "node_id", "parent_id", "last_id", "ordinal", "depth", "kind", "name", "line")
-    out = py.select(*cols)
-    for p in parts + [other]:
-        out = out.unionByName(p.select(*cols))
-    return out
+    return py.unionByName(light_nodes(texts).select(*py.columns))
+
+
+def file_status(corpus: DataFrame) -> DataFrame:
+    """``repo, path, language, status, error`` of every file from its module row."""
+    m = corpus.filter(F.col("node_id") == 0)
+    status = (F.when(F.col("language") == "python",
+                     F.when(F.col("error").isNull(), F.lit("ok")).otherwise(F.lit("parse_error")))
+              .when(F.col("language").isin(*PARSED_LANGUAGES), F.lit("ok"))
+              .otherwise(F.lit("unsupported")))
+    return m.select(*KEY, "language", status.alias("status"), "error")
 
 
 def find_nodes(nodes: DataFrame, kind: str, roots: DataFrame | None = None) -> DataFrame:

@@ -34,21 +34,16 @@ def type_declarations(spark: SparkSession, base: str, target: str = "rust") -> D
 
 
 def file_skeletons(spark: SparkSession, base: str, target: str = "rust") -> DataFrame:
-    texts = source_texts(spark, base)
-    status = nodes.parse_status(texts, nodes.python_parse_errors(texts))
-    ok = status.filter(F.col("status") == "ok").select(*KEY)
-    corpus = nodes.corpus_nodes(texts.join(ok, KEY, "left_semi"))
-    return codegen.file_skeletons(corpus, resolved_mappings(spark, base), target)
+    """Skeletons of every source file that parses (files that do not are left out)."""
+    corpus = nodes.corpus_nodes(source_texts(spark, base))
+    sk = codegen.file_skeletons(corpus, resolved_mappings(spark, base), target)
+    return sk.filter(F.col("code").isNotNull()).select(*KEY, "language", "target_lang", "code")
 
 
 def translated(spark: SparkSession, base: str, target: str = "rust", max_files: int = 500) -> DataFrame:
     """The translation outputs, computed (not written)."""
-    texts = source_texts(spark, base)
-    corpus = nodes.corpus_nodes(texts)
-    py_errors = corpus.filter((F.col("language") == "python") & (F.col("node_id") == 0)).select(*KEY, "error")
-    status = nodes.parse_status(texts, py_errors)
-    return codegen.translate_corpus(texts.select(*KEY, "language"), status, corpus,
-                                    resolved_mappings(spark, base), target, max_files)
+    corpus = nodes.corpus_nodes(source_texts(spark, base))
+    return codegen.translate_corpus(corpus, resolved_mappings(spark, base), target, max_files)
 
 
 def translate_corpus(spark: SparkSession, base: str, target: str = "rust", max_files: int = 500,
