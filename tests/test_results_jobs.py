@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 import brute
 from compare import assert_same, duck
 from compare import data_dir
-from transloom.plans import (code, corpus, corpus_sql, migration, quality, quality_sql, streams,
+from transloom.plans import (code, corpus, corpus_sql, migration, quality, quality_sql,
                              translate, whatif, whatif_sql)
 
 
@@ -20,10 +20,6 @@ def _base(folder="sf0.01"):
     return os.path.join(data_dir(), folder)
 
 
-def _half_up(x: float) -> float:
-    return float(Decimal(x).quantize(Decimal("0.01"), rounding=ROUND_HALF_UP))
-
-
 def _exact_means(base):
     """Mean scores per scenario and metric, computed with Python decimals from the raw tables."""
     d = lambda x: Decimal(repr(float(x)))
@@ -71,19 +67,6 @@ def test_mean_scores_and_ranking(spark, folder):
         assert ranks[s] == (i, i == 1, i == len(overall))
 
 
-def test_rounding_is_exact():
-    from transloom.functions.text import round_half_up_exact
-    assert round_half_up_exact  # exercised on Spark below
-
-
-def test_rounding_on_spark(spark):
-    from transloom.functions.text import round_half_up_exact
-    vals = [2.675, 1.005, 0.125, -0.125, 45.125, 1e-9, 100.0]
-    df = spark.createDataFrame([(v,) for v in vals], "v double")
-    got = [r.r for r in df.select(round_half_up_exact(F.col("v")).alias("r")).collect()]
-    assert got == [_half_up(v) for v in vals]
-
-
 def test_question_recommendations(spark):
     base = _base()
     tags = {r.question_id: r.action for r in whatif.match_keywords(spark, base).collect()}

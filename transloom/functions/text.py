@@ -12,12 +12,8 @@ regular expressions, so the Python character classes are spelled out:
 
 from __future__ import annotations
 
-from decimal import ROUND_HALF_UP, Decimal
-
-import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType
 
 # Python's whitespace characters (str.isspace), as a Java character-class body.
 PY_WS_BODY = (r"\t\n\x{0B}\f\r\x{1C}-\x{1F} \x{85}\x{A0}\x{1680}\x{2000}-\x{200A}"
@@ -117,28 +113,3 @@ def add_months_utc(month_start: Column, n: int | Column) -> Column:
     day = F.date_from_unix_date(F.floor(F.unix_micros(month_start) / F.lit(86400 * 1_000_000)).cast("int"))
     return F.timestamp_micros(F.unix_date(F.add_months(day, n)).cast("long") * F.lit(86400 * 1_000_000))
 
-
-def round_half_up_exact(x: Column, places: int = 2) -> Column:
-    """Round a double on its exact binary value, halves away from zero.
-
-    A cast to decimal goes through the shortest decimal text of the double, which
-    can turn 2.67499999... (the double nearest 2.675) into 2.675 and round it up.
-    Python's ``Decimal(float)`` is exact, so an Arrow-batched helper applies it;
-    it runs on aggregated values only.
-    """
-    return _round_half_up_udf(places)(x)
-
-
-def _round_half_up_udf(places: int):
-
-    quantum = Decimal(1).scaleb(-places)
-
-    @F.pandas_udf(DoubleType())
-    def _round(values: pd.Series) -> pd.Series:
-        def one(v):
-            if v is None or v != v or v in (float("inf"), float("-inf")):
-                return v
-            return float(Decimal(v).quantize(quantum, rounding=ROUND_HALF_UP))
-        return values.map(one)
-
-    return _round

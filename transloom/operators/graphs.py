@@ -40,10 +40,12 @@ def class_hierarchy_depth(classes: DataFrame, max_rounds: int = 10_000) -> DataF
     round is linear in classes and bases, and no class-to-class pairs are
     formed even when many classes share a name.
     """
-    cls = (classes.select(*KEY, "line", "name", "bases")
-           .withColumn("cid", F.sha2(F.concat_ws("\u0000", "repo", "path", F.col("line").cast("string")), 256)))
+    # The classes come from parsing source; write them once so rounds never parse again.
+    cls = _materialize(classes.select(*KEY, "line", "name", "bases")
+                       .withColumn("cid", F.sha2(F.concat_ws("\u0000", "repo", "path",
+                                                             F.col("line").cast("string")), 256)))
     names = cls.select("repo", "name").distinct()
-    edges = (cls.select("repo", "cid", F.explode(F.array_distinct(F.transform(
+    edges = _materialize(cls.select("repo", "cid", F.explode(F.array_distinct(F.transform(
         "bases", lambda b: F.substring_index(b, ".", -1)))).alias("base"))
         .join(names.withColumnRenamed("name", "base"), ["repo", "base"], "left_semi"))
     n_bases = edges.groupBy("repo", "cid").agg(F.count(F.lit(1)).alias("n_bases"))

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from transloom.operators import codegen, files, nodes, reports, typeforms
+from transloom.operators import codegen, nodes, reports, typeforms
 from transloom.plans import quality, whatif
 from transloom.plans.code import source_texts
 from transloom.plans.mappings import resolved_mappings
