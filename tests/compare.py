@@ -34,9 +34,7 @@ def _norm_value(v):
     if isinstance(v, float):
         if math.isnan(v):
             return None
-        if math.isinf(v):
-            return v
-        return round(v, 6)
+        return v
     if isinstance(v, pd.Timestamp):
         if v.tzinfo is not None:
             v = v.tz_convert("UTC").tz_localize(None)
@@ -57,6 +55,15 @@ def _norm_value(v):
     return v
 
 
+def _close(a, b) -> bool:
+    """Equal values, with floats equal to a relative 1e-9 (absolute 1e-9 near zero)."""
+    if isinstance(a, float) and isinstance(b, float):
+        return a == b or math.isclose(a, b, rel_tol=1e-9, abs_tol=1e-9)
+    if isinstance(a, tuple) and isinstance(b, tuple):
+        return len(a) == len(b) and all(_close(x, y) for x, y in zip(a, b))
+    return a == b
+
+
 def rows_of(pdf: pd.DataFrame, columns: list[str]) -> list[tuple]:
     out = []
     for rec in pdf[columns].itertuples(index=False, name=None):
@@ -71,7 +78,7 @@ def rows_of(pdf: pd.DataFrame, columns: list[str]) -> list[tuple]:
                 pass
             vals.append(_norm_value(x))
         out.append(tuple(vals))
-    return sorted(out, key=lambda r: tuple((v is None, repr(v)) for v in r))
+    return sorted(out, key=lambda r: tuple((v is None, repr(round(v, 4) if isinstance(v, float) else v)) for v in r))
 
 
 def assert_same(spark_df, base: str, sql: str, columns: list[str] | None = None):
@@ -81,7 +88,7 @@ def assert_same(spark_df, base: str, sql: str, columns: list[str] | None = None)
     want = rows_of(duck(base, sql), columns)
     assert len(got) == len(want), f"row counts differ: spark {len(got)} vs duckdb {len(want)}"
     for g, w in zip(got, want):
-        assert g == w, f"first difference:\n spark  {g}\n duckdb {w}"
+        assert _close(g, w), f"first difference:\n spark  {g}\n duckdb {w}"
     return len(got)
 
 

@@ -41,6 +41,19 @@ def bounded(side: DataFrame, proof: list[DataFrame] | None = None,
     return F.broadcast(side) if total <= max_rows else side
 
 
+def lookup_value(one_row: DataFrame, column: str, proof: list[DataFrame],
+                 max_rows: int = BROADCAST_MAX_ROWS):
+    """The single value of ``column`` in a one-row lookup, as a scalar-subquery column.
+
+    Used to attach a whole small lookup (a map or an array) to every row without
+    a join. The tables in ``proof`` bound the lookup's size and are checked first.
+    """
+    total = sum(_rows(t) for t in proof)
+    if total > max_rows:
+        raise ValueError(f"lookup of {total} rows is too large to attach to every row")
+    return one_row.select(column).scalar()
+
+
 def effective_mappings(mappings: DataFrame) -> DataFrame:
     """One target per exact key: the latest ``updated_at`` wins, ties to the greatest id."""
     best = F.max(F.struct("updated_at", "mapping_id", "target_name"))

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from transloom.functions.text import camel_case, pascal_case, snake_case
-from transloom.operators.lookups import bounded, pair_targets
+from transloom.operators.lookups import bounded, lookup_value, pair_targets
 
 KEY = ["repo", "path"]
 TARGETS = ["rust", "go"]
@@ -167,12 +167,11 @@ def generate_test_cases(tree: DataFrame, samples: DataFrame) -> DataFrame:
     stride is the product of the later sizes (capped at five, so long
     parameter lists never overflow). Only the kept cases are built, from the
     function rows alone: parameters travel on them, and the sample table is
-    one broadcast map.
+    one map attached as a scalar subquery.
     """
-    smap = bounded(samples.agg(F.map_from_entries(F.collect_list(F.struct(
-        "type_name", F.slice("sample_values", 1, SAMPLES_PER_TYPE)))).alias("smap")).withColumn("_k", F.lit(1)),
-        proof=[samples])
-    fns = functions_of(tree).withColumn("_k", F.lit(1)).join(smap, "_k").drop("_k")
+    smap = lookup_value(samples.agg(F.map_from_entries(F.collect_list(F.struct(
+        "type_name", F.slice("sample_values", 1, SAMPLES_PER_TYPE)))).alias("smap")), "smap", [samples])
+    fns = functions_of(tree).withColumn("smap", smap)
     ps = F.filter(F.col("params"), lambda p: ~p["name"].isin("self", "cls"))
     options = F.transform(ps, lambda p: F.coalesce(
         F.try_element_at(F.col("smap"), F.coalesce(p["type_name"], F.lit("str"))), F.array(F.lit(UNKNOWN_SAMPLE))))

@@ -15,16 +15,23 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from transloom.functions.text import strip_ws
-from transloom.operators.lookups import bounded
+from transloom.operators.lookups import bounded, lookup_value
 
 RUN = ["scenario", "run_id"]
-# Exact decimal type for sums of deltas and scores; doubles convert through their
-# shortest decimal text, so 0.37 counts as 0.37 and sums do not depend on order.
+# Exact decimal types: doubles convert through their shortest decimal text, so 0.37
+# counts as 0.37 and sums do not depend on order. Factors of a product use FACTOR,
+# so the product keeps all its digits within Spark's 38; sums and values use EXACT.
+FACTOR = "decimal(20,8)"
 EXACT = "decimal(30,12)"
+VALUE = "decimal(26,12)"
 
 
 def exact(col) -> Column:
     return (F.col(col) if isinstance(col, str) else col).cast(EXACT)
+
+
+def factor(col) -> Column:
+    return (F.col(col) if isinstance(col, str) else col).cast(FACTOR)
 CLEAN_COLUMNS = ["entry_id", "scenario", "run_id", "step", "action", "intensity", "logged_at", "known"]
 
 
@@ -61,7 +68,7 @@ def action_deltas(clean: DataFrame, effects: DataFrame) -> DataFrame:
     eff = bounded(distinct_effects(effects), proof=[effects])
     return (clean.join(eff, "action", "inner")
             .select("entry_id", "scenario", "run_id", "step", "action", "variable",
-                    (exact("unit_delta") * exact("intensity")).cast("double").alias("delta")))
+                    (factor("unit_delta") * factor("intensity")).cast("double").alias("delta")))
 
 
 def variables(world: DataFrame, deltas: DataFrame) -> DataFrame:
@@ -76,13 +83,12 @@ def _dense(runs: DataFrame, variables_df: DataFrame, proof: list[DataFrame]) ->
     """Every run paired with every variable.
 
     The variable list is a bounded lookup (world table plus effect variables), so
-    it is attached to each run as one broadcast array and exploded: the output
+    it is attached to each run as one scalar-subquery array and exploded: the output
     is exactly runs x variables and no other pairs are formed.
     """
-    var_list = bounded(variables_df.agg(F.collect_list(F.struct("variable", "initial_value")).alias("vars"))
-                       .withColumn("_k", F.lit(1)), proof=proof)
-    return (runs.withColumn("_k", F.lit(1)).join(var_list, "_k")
-            .select(*[c for c in runs.columns], F.explode("vars").alias("v"))
+    var_list = lookup_value(variables_df.agg(F.collect_list(F.struct("variable", "initial_value")).alias("vars")),
+                            "vars", proof)
+    return (runs.select(*runs.columns, F.explode(var_list).alias("v"))
             .select(*runs.columns, F.col("v.variable").alias("variable"),
                     F.col("v.initial_value").alias("initial_value")))
 
@@ -132,14 +138,13 @@ def scorecard(state: DataFrame, metrics: DataFrame, exact_scores: bool = False)
     """
     runs = state.select(*RUN).distinct()
     m = metrics.select("metric", "variable", "intercept", "slope", "lower_bound", "default_value")
-    m_list = bounded(m.agg(F.collect_list(F.struct(*m.columns)).alias("ms")).withColumn("_k", F.lit(1)),
-                     proof=[metrics])
-    pairs = (runs.withColumn("_k", F.lit(1)).join(m_list, "_k")
-             .select(*RUN, F.explode("ms").alias("m")).select(*RUN, "m.*"))
+    m_list = lookup_value(m.agg(F.collect_list(F.struct(*m.columns)).alias("ms")), "ms", [metrics])
+    pairs = runs.select(*RUN, F.explode(m_list).alias("m")).select(*RUN, "m.*")
     x = pairs.join(state, [*RUN, "variable"], "left")
-    raw = exact("intercept") + exact("slope") * exact(F.coalesce(F.col("value"), F.col("default_value")))
-    score = F.when(F.col("lower_bound").isNotNull() & (raw < exact("lower_bound")),
-                   exact("lower_bound")).otherwise(raw)
+    xv = F.coalesce(F.col("value"), F.col("default_value")).cast(VALUE)
+    raw = factor("intercept") + factor("slope") * xv
+    score = F.when(F.col("lower_bound").isNotNull() & (raw < factor("lower_bound")),
+                   factor("lower_bound")).otherwise(raw)
     scores = x.select(*RUN, "metric", score.alias("score"))
     overall = scores.groupBy(*RUN).agg(F.avg("score").alias("score")).withColumn("metric", F.lit("overall"))
     out = scores.unionByName(overall)
@@ -187,18 +192,17 @@ def match_keywords(questions: DataFrame, catalogue: DataFrame) -> DataFrame:
     """Tag each question with the first catalogue action having a keyword in its text.
 
     The catalogue is a small bounded lookup. Its actions, ordered by priority
-    then name, are attached to every question as one broadcast array, and the
+    then name, are attached to every question as one scalar-subquery array, and the
     first whose keyword occurs in the lower-cased text is picked with
     ``filter`` on that array: no question-action pairs are materialised.
     """
     kw = keywords(catalogue)
     ordered = kw.agg(F.array_sort(F.collect_list(
         F.struct("priority", F.col("action").cast("binary").alias("ab"), "action", "keywords"))).alias("acts"))
-    ordered = bounded(ordered.withColumn("_k", F.lit(1)), proof=[catalogue])
-    q = questions.select("question_id", F.lower(F.col("text")).alias("t")).withColumn("_k", F.lit(1))
+    acts = lookup_value(ordered, "acts", [catalogue])
+    q = questions.select("question_id", F.lower(F.col("text")).alias("t")).withColumn("acts", acts)
     hit = F.filter("acts", lambda a: F.exists(a["keywords"], lambda k: F.contains(F.col("t"), k)))
-    return (q.join(ordered, "_k")
-            .select("question_id", F.when(F.col("t").isNotNull(), F.try_element_at(hit, F.lit(1))["action"]).alias("action")))
+    return q.select("question_id", F.when(F.col("t").isNotNull(), F.try_element_at(hit, F.lit(1))["action"]).alias("action"))
 
 
 def question_recommendations(tags: DataFrame, clean: DataFrame, means: DataFrame) -> DataFrame:

@@ -133,7 +133,7 @@ SELECT repo, date_trunc('week', committed_at AT TIME ZONE 'UTC') AS week,
 FROM k WHERE kind IS NOT NULL GROUP BY ALL"""
 
 LATE_ARRIVALS = f"""WITH {VALID_FEED},
-l AS (SELECT *, epoch_us(ingested_at) / 1e6 - epoch_us(committed_at) / 1e6 AS lag FROM valid)
+l AS (SELECT *, (epoch_us(ingested_at) - epoch_us(committed_at)) / 1e6 AS lag FROM valid)
 SELECT repo, count(*) AS rows, count(*) FILTER (WHERE lag > 86400) AS late_rows,
        max(lag) AS max_lag_s,
        count(*) FILTER (WHERE lag > 86400 AND EXISTS (

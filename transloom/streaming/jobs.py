@@ -284,7 +284,7 @@ def final_state_stream(spark: SparkSession, log_folder: str, effects: DataFrame,
                              F.coalesce("intensity", F.lit(1.0)).alias("intensity"))
         deltas = clean.join(F.broadcast(eff), "action", "inner").select(
             "scenario", "run_id", "variable",
-            (whatif.exact("unit_delta") * whatif.exact("intensity")).cast("double").cast(whatif.EXACT).alias("delta"))
+            (whatif.factor("unit_delta") * whatif.factor("intensity")).cast("double").cast(whatif.EXACT).alias("delta"))
         marks = clean.select("scenario", "run_id", F.lit(None).cast("string").alias("variable"),
                              F.lit(0).cast(whatif.EXACT).alias("delta"))
         b = deltas.unionByName(marks).groupBy("scenario", "run_id", "variable").agg(F.sum("delta").alias("d"))
