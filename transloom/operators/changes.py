@@ -82,9 +82,9 @@ def attach_content(win: DataFrame, versions: DataFrame, extra: list[str] | None
     """Join the winning upserts back to their rows, by fingerprint, to fetch content."""
     w = win.filter(~F.col("rk.is_delete")).select(*KEY, "vkey", "n_versions", *(extra or []))
     rows = versions.filter(~F.col("is_delete")).select(*KEY, "vkey", "content", "commit_sha", "committed_at")
-    # Re-deliveries of the winning row are identical; keep one (the join output is
-    # already partitioned by path, so this adds no shuffle).
-    return rows.join(w, on=[*KEY, "vkey"], how="inner").dropDuplicates(KEY)
+    # Re-deliveries of the winning row are identical (same fingerprint); keep one.
+    # De-duplicating on the join keys reuses the join's partitioning: no new shuffle.
+    return rows.join(w, on=[*KEY, "vkey"], how="inner").dropDuplicates([*KEY, "vkey"])
 
 
 def current_files(feed: DataFrame, as_of: Column | None = None) -> DataFrame:
