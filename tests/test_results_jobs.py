@@ -274,3 +274,22 @@ def test_stream_restart_and_replay(spark, tmp_path):
     got = jobs.repo_manifest_stream(spark, str(feed), root, files_per_trigger=1)
     assert_same(got, base, corpus_sql.REPO_MANIFEST)
     assert_same(jobs.read_live(spark, root), base, corpus_sql.CURRENT_FILES)
+
+
+def test_stream_compaction(spark, tmp_path, monkeypatch):
+    """With a snapshot every two batches, the kept tables still equal the batch results."""
+    from transloom.streaming import jobs, versioned
+    monkeypatch.setattr(versioned, "COMPACT_EVERY", 2)
+    base = _base("sf0.01")
+    feed = _split(spark, base, "source_files", str(tmp_path / "feed"), 5, "ingested_at")
+    root = str(tmp_path / "profiles")
+    assert_same(jobs.repo_manifest_stream(spark, feed, root, files_per_trigger=1), base, corpus_sql.REPO_MANIFEST)
+    assert os.path.isdir(os.path.join(root, "live", "snapshots"))
+    assert_same(jobs.read_live(spark, root), base, corpus_sql.CURRENT_FILES)
+    # Replaying the last snapshot batch after a lost commit changes nothing.
+    commits = os.path.join(root, "_checkpoint", "commits")
+    last = max(int(n) for n in os.listdir(commits) if n.isdigit())
+    for name in (str(last), f".{last}.crc"):
+        if os.path.exists(os.path.join(commits, name)):
+            os.remove(os.path.join(commits, name))
+    assert_same(jobs.repo_manifest_stream(spark, feed, root, files_per_trigger=1), base, corpus_sql.REPO_MANIFEST)
