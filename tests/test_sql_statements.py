@@ -33,6 +33,7 @@ CASES = [
     ("quality", "flaky_tests", "quality_sql", "FLAKY_TESTS"),
     ("quality", "error_classes_topk", "quality_sql", "ERROR_CLASSES_TOPK"),
     ("quality", "test_pass_rate_weekly", "quality_sql", "TEST_PASS_RATE_WEEKLY"),
+    ("quality", "flaky_test_trend", "quality_sql", "FLAKY_TEST_TREND"),
     ("quality", "write_results_json", "quality_sql", "WRITE_RESULTS_JSON"),
     ("quality", "benchmark_speedup", "quality_sql", "BENCHMARK_SPEEDUP"),
     ("quality", "repo_speedup_summary", "quality_sql", "REPO_SPEEDUP_SUMMARY"),

@@ -129,3 +129,18 @@ def run_results(results: DataFrame) -> DataFrame:
     return agg.select("run_id", "repo", "total", "passed",
                       (F.col("total") - F.col("passed")).alias("failed"),
                       pass_rate(F.col("passed"), F.col("total")).alias("pass_rate"), "results")
+
+
+def flaky_test_trend(results: DataFrame) -> DataFrame:
+    """Per repository and ISO week: decided cases, flaky cases and the flaky share.
+
+    A case (path, case name) is flaky in a week when it both passed and failed
+    among that week's results; results without a decision are ignored. Cases
+    are reduced to one row per week first, so no repository is grouped whole.
+    """
+    decided = results.filter(F.col("passed").isNotNull())
+    per_case = decided.groupBy("repo", iso_week_start(F.col("finished_at")).alias("week"), "path", "case_name").agg(
+        F.bool_or("passed").alias("any_pass"), F.bool_or(~F.col("passed")).alias("any_fail"))
+    agg = per_case.groupBy("repo", "week").agg(
+        F.count(F.lit(1)).alias("cases"), F.count_if(F.col("any_pass") & F.col("any_fail")).alias("flaky_cases"))
+    return agg.withColumn("flaky_share", F.col("flaky_cases").cast("double") / F.col("cases").cast("double"))

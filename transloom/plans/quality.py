@@ -73,3 +73,8 @@ def benchmark_speedup(spark: SparkSession, base: str) -> DataFrame:
 def repo_speedup_summary(spark: SparkSession, base: str) -> DataFrame:
     return bench.repo_speedup_summary(benchmark_speedup(spark, base))
 
+
+
+def flaky_test_trend(spark: SparkSession, base: str) -> DataFrame:
+    """Weekly flaky-case share per repository, to see whether a migration stabilises its tests."""
+    return outcomes.flaky_test_trend(deduped_results(spark, base))

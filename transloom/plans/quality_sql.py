@@ -72,3 +72,11 @@ SELECT repo, count(*) AS functions, count(*) FILTER (WHERE verdict = 'faster') A
        count(*) FILTER (WHERE speedup = 'inf'::DOUBLE) AS infinite,
        exp(avg(ln(speedup)) FILTER (WHERE speedup > 0 AND speedup < 'inf'::DOUBLE)) AS geo_mean_speedup
 FROM s GROUP BY repo"""
+
+FLAKY_TEST_TREND = f"""WITH {DEDUP_CTE},
+c AS (SELECT repo, date_trunc('week', finished_at AT TIME ZONE 'UTC') AS week, path, case_name,
+             bool_or(passed) AS any_pass, bool_or(NOT passed) AS any_fail
+      FROM dedup WHERE passed IS NOT NULL GROUP BY ALL)
+SELECT repo, week, count(*) AS cases, count(*) FILTER (WHERE any_pass AND any_fail) AS flaky_cases,
+       (count(*) FILTER (WHERE any_pass AND any_fail))::DOUBLE / count(*) AS flaky_share
+FROM c GROUP BY ALL"""
