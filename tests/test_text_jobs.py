@@ -260,3 +260,52 @@ def test_class_hierarchy_depth(spark, case):
     want = sorted((c[0], c[1], c[2], c[3], None if depth(c) == "cycle" else depth(c)) for c in classes)
     got = _rows(migration.class_hierarchy_depth(spark, base), ["repo", "path", "line", "name", "depth"])
     assert got == want
+
+
+def test_import_closure(spark, case):
+    base, srcs = case
+    smap = _effective(base, "stdlib", {("python", "rust"), ("python", "go")})
+    py = [s for s in srcs if s["language"] == "python"]
+    by_repo = {}
+    for s in py:
+        by_repo.setdefault(s["repo"], []).append(s["path"])
+
+    def resolves(module, path):
+        m = module.replace(".", "/")
+        stem = path[:-3] if path.endswith(".py") else path
+        if stem == m or stem.endswith("/" + m):
+            return True
+        return path == f"{m}/__init__.py" or path.endswith(f"/{m}/__init__.py")
+
+    edges = {}
+    ok = []
+    for s in py:
+        if not brute.parses(s["text"]):
+            continue
+        ok.append((s["repo"], s["path"]))
+        modules = set()
+        for st in brute._reached(ast.parse(s["text"])):
+            if isinstance(st, ast.Import):
+                modules.update(a.name for a in st.names)
+            elif isinstance(st, ast.ImportFrom) and st.level == 0:
+                for a in st.names:
+                    full = f"{st.module}.{a.name}"
+                    for t in ("rust", "go"):
+                        modules.add(full if ("python", t, full) in smap else st.module)
+        targets = {p for m in modules for p in by_repo[s["repo"]] if resolves(m, p)}
+        edges[(s["repo"], s["path"])] = targets - {s["path"]}
+    want = []
+    for repo, path in ok:
+        seen, frontier = set(), [path]
+        while frontier:
+            nxt = []
+            for f in frontier:
+                for d in edges.get((repo, f), ()):
+                    if d not in seen:
+                        seen.add(d)
+                        nxt.append(d)
+            frontier = nxt
+        seen.discard(path)
+        want.append((repo, path, len(edges[(repo, path)]), len(seen)))
+    got = _rows(migration.import_closure(spark, base), ["repo", "path", "direct", "reachable"])
+    assert got == sorted(want)
