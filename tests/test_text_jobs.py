@@ -294,6 +294,7 @@ def test_import_closure(spark, case):
                         modules.add(full if ("python", t, full) in smap else st.module)
         targets = {p for m in modules for p in by_repo[s["repo"]] if resolves(m, p)}
         edges[(s["repo"], s["path"])] = targets - {s["path"]}
+    _components_check(spark, base, by_repo, edges)
     want = []
     for repo, path in ok:
         seen, frontier = set(), [path]
@@ -309,3 +310,32 @@ def test_import_closure(spark, case):
         want.append((repo, path, len(edges[(repo, path)]), len(seen)))
     got = _rows(migration.import_closure(spark, base), ["repo", "path", "direct", "reachable"])
     assert got == sorted(want)
+
+
+def _components_check(spark, base, by_repo, edges):
+    """Union-find over the same import edges gives the same groups as the Spark job."""
+    parent = {}
+
+    def find(x):
+        while parent.setdefault(x, x) != x:
+            parent[x] = parent[parent[x]]
+            x = parent[x]
+        return x
+
+    for repo, paths in by_repo.items():
+        for p in paths:
+            find((repo, p))
+    for (repo, src), dsts in edges.items():
+        for d in dsts:
+            a, b = find((repo, src)), find((repo, d))
+            if a != b:
+                parent[a] = b
+    groups = {}
+    for node in list(parent):
+        groups.setdefault(find(node), []).append(node)
+    want = []
+    for members in groups.values():
+        label = min(members, key=lambda n: n[1].encode())[1]
+        want += [(repo, path, label, len(members)) for repo, path in members]
+    got = _rows(migration.dependency_graph_components(spark, base), ["repo", "path", "component", "size"])
+    assert got == sorted(want)

@@ -133,3 +133,29 @@ def import_closure(modules: DataFrame, py_files: DataFrame, ok_files: DataFrame,
            .join(reachable.withColumnRenamed("src", "path"), KEY, "left"))
     zero = F.lit(0).cast("long")
     return out.select(*KEY, F.coalesce("direct", zero).alias("direct"), F.coalesce("reachable", zero).alias("reachable"))
+
+
+def import_components(modules: DataFrame, py_files: DataFrame, max_rounds: int = 10_000) -> DataFrame:
+    """Groups of a repository's Python files connected through imports (either direction).
+
+    Every file starts labelled with its own path; each round a file takes the
+    smallest label among itself and its neighbours (min-label propagation), and
+    the loop ends when no label changes. Rounds follow the component diameter;
+    the label table (one row per file) is written every round. Output: one row
+    per file with ``component`` (the smallest path in its group, byte order) and
+    ``size`` (files in the group).
+    """
+    e = import_edges(modules, py_files)
+    undirected = _materialize(e.unionByName(e.select("repo", F.col("dst").alias("src"), F.col("src").alias("dst")))
+                              .distinct())
+    labels = _materialize(py_files.select("repo", "path").distinct().withColumn("label", F.col("path")))
+    for _ in range(max_rounds):
+        offers = (undirected.join(labels.withColumnRenamed("path", "dst"), ["repo", "dst"])
+                  .select("repo", F.col("src").alias("path"), "label"))
+        best = labels.unionByName(offers).groupBy("repo", "path").agg(F.min("label").alias("new"))
+        joined = _materialize(labels.join(best, ["repo", "path"]))
+        if joined.filter(F.col("new") < F.col("label")).isEmpty():
+            break
+        labels = _materialize(joined.select("repo", "path", F.col("new").alias("label")))
+    sizes = labels.groupBy("repo", "label").agg(F.count(F.lit(1)).alias("size"))
+    return labels.join(sizes, ["repo", "label"]).select("repo", "path", F.col("label").alias("component"), "size")

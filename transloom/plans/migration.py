@@ -102,3 +102,10 @@ def import_closure(spark: SparkSession, base: str) -> DataFrame:
     py_files = status.filter(F.col("language") == "python").select(*KEY)
     ok_files = status.filter((F.col("language") == "python") & (F.col("status") == "ok")).select(*KEY)
     return graphs.import_closure(map_stdlib(spark, base), py_files, ok_files)
+
+
+def dependency_graph_components(spark: SparkSession, base: str) -> DataFrame:
+    """Groups of Python files that import one another, directly or through others (migration units)."""
+    texts = source_texts(spark, base)
+    py_files = texts.filter(F.col("language") == "python").select(*KEY)
+    return graphs.import_components(map_stdlib(spark, base), py_files)
