@@ -18,7 +18,8 @@ JOBS = {
     "function_signatures": migration.function_signatures, "parse_status": migration.parse_status,
     "file_skeletons": translate.file_skeletons, "translated": translate.translated,
     "map_generic_types": translate.map_generic_types, "test_summary": quality.test_summary,
-    "benchmark_speedup": quality.benchmark_speedup, "final_state": whatif.final_state,
+    "benchmark_speedup": quality.benchmark_speedup, "flaky_test_trend": quality.flaky_test_trend,
+    "final_state": whatif.final_state,
     "state_trajectory": whatif.state_trajectory, "mean_scores": whatif.mean_scores,
     "match_keywords": whatif.match_keywords, "question_recommendations": whatif.question_recommendations,
     "mapping_coverage": mappings.mapping_coverage,
