@@ -135,27 +135,47 @@ def import_closure(modules: DataFrame, py_files: DataFrame, ok_files: DataFrame,
     return out.select(*KEY, F.coalesce("direct", zero).alias("direct"), F.coalesce("reachable", zero).alias("reachable"))
 
 
-def import_components(modules: DataFrame, py_files: DataFrame, max_rounds: int = 10_000) -> DataFrame:
+def connected_components(links: DataFrame) -> DataFrame:
+    """Components of the undirected graph whose links are the two columns of ``links``.
+
+    Returns ``node, component`` for every node that has a link to another one;
+    ``component`` is the smallest node reachable. Each round replaces links by
+    links to smaller nodes: first every larger neighbour of a node is tied to the
+    smallest one, then every smaller one is. The number of links never grows, and
+    the rounds follow the logarithm of the longest path, not its length. Every
+    round is written to the shared checkpoint folder. Links that point at null or
+    at the node itself count for nothing.
+    """
+    a, b = links.columns
+    pairs = _materialize(links.select(F.greatest(a, b).alias("u"), F.least(a, b).alias("v"))
+                         .where(F.col(a).isNotNull() & F.col(b).isNotNull() & (F.col("u") > F.col("v"))).distinct())
+    seen = None
+    while True:
+        mark = pairs.agg(F.count(F.lit(1)), F.sum(F.xxhash64("u", "v").cast("decimal(38,0)"))).first()
+        if tuple(mark) == seen:
+            return pairs.select(F.col("u").alias("node"), F.col("v").alias("component")).union(
+                pairs.select("v", "v").distinct())
+        seen = tuple(mark)
+        both = pairs.union(pairs.select("v", "u"))
+        smallest = both.groupBy("u").agg(F.min("v").alias("m")).select("u", F.least("u", "m").alias("m"))
+        larger = both.join(smallest, "u").where("v > u").select(F.col("v").alias("u"), F.col("m").alias("v")).distinct()
+        least = larger.groupBy("u").agg(F.min("v").alias("m"))
+        tied = larger.join(least, "u")
+        smaller = tied.where("v > m").select(F.col("v").alias("u"), F.col("m").alias("v"))
+        pairs = _materialize(smaller.union(least.select("u", "m")).distinct())
+
+
+def import_components(modules: DataFrame, py_files: DataFrame) -> DataFrame:
     """Groups of a repository's Python files connected through imports (either direction).
 
-    Every file starts labelled with its own path; each round a file takes the
-    smallest label among itself and its neighbours (min-label propagation), and
-    the loop ends when no label changes. Rounds follow the component diameter;
-    the label table (one row per file) is written every round. Output: one row
-    per file with ``component`` (the smallest path in its group, byte order) and
-    ``size`` (files in the group).
+    Output: one row per file with ``component`` (the smallest path in its group,
+    byte order) and ``size`` (files in the group).
     """
-    e = import_edges(modules, py_files)
-    undirected = _materialize(e.unionByName(e.select("repo", F.col("dst").alias("src"), F.col("src").alias("dst")))
-                              .distinct())
-    labels = _materialize(py_files.select("repo", "path").distinct().withColumn("label", F.col("path")))
-    for _ in range(max_rounds):
-        offers = (undirected.join(labels.withColumnRenamed("path", "dst"), ["repo", "dst"])
-                  .select("repo", F.col("src").alias("path"), "label"))
-        best = labels.unionByName(offers).groupBy("repo", "path").agg(F.min("label").alias("new"))
-        joined = _materialize(labels.join(best, ["repo", "path"]))
-        if joined.filter(F.col("new") < F.col("label")).isEmpty():
-            break
-        labels = _materialize(joined.select("repo", "path", F.col("new").alias("label")))
-    sizes = labels.groupBy("repo", "label").agg(F.count(F.lit(1)).alias("size"))
-    return labels.join(sizes, ["repo", "label"]).select("repo", "path", F.col("label").alias("component"), "size")
+    node = lambda path: F.concat_ws("\u0000", "repo", path)
+    edges = import_edges(modules, py_files)
+    found = connected_components(edges.select(node("src").alias("a"), node("dst").alias("b")))
+    files = py_files.select("repo", "path").distinct().withColumn("node", node("path"))
+    labels = files.join(found, "node", "left").select(
+        "repo", "path", F.coalesce(F.element_at(F.split("component", "\u0000"), 2), "path").alias("component"))
+    sizes = labels.groupBy("repo", "component").agg(F.count(F.lit(1)).alias("size"))
+    return labels.join(sizes, ["repo", "component"]).select("repo", "path", "component", "size")
