@@ -6,8 +6,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from transloom.llm import benchmark_leaks as leaks
-from transloom.llm import licenses, near_dups, packing, secrets, sharding, toxicity
+from transloom.llm import id_files, licenses, near_dups, packing, secrets, sharding, toxicity, vector_near_dups
 from transloom.llm.tokens import default_vocabulary
+from transloom.session import new_run_dir
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -79,3 +80,15 @@ def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
     """All documents packed into training sequences of 2048 ids: one row per piece, with a checksum of its ids."""
     pieces = packing.pack_documents(_table(spark, folder, "documents"), default_vocabulary())
     return pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")
+
+
+def token_id_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Token ids of all documents, written in order of ``doc_id`` as range-coded files and read back: place, number and checksum."""
+    path = new_run_dir(spark, "token-ids") + "/ids"
+    id_files.write_id_files(_table(spark, folder, "documents"), path, default_vocabulary())
+    return id_files.read_id_files(spark, path).select("doc_id", "start", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"), F.crc32("ids").alias("ids_crc32"))
+
+
+def near_duplicate_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """Embeddings with a cosine of 0.95 or more to others: links and component of every vector."""
+    return vector_near_dups.near_duplicate_vectors(_table(spark, folder, "embeddings"))
