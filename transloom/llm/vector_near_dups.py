@@ -5,7 +5,8 @@ centre is nearly as close as its nearest one, and asks for its links in the near
 one only, so a link is found where both ends are members. A cluster's members come
 in blocks of bounded size. In each block, vectors are dealt to overlapping shards;
 each shard's neighbours are pruned robustly (a neighbour is dropped if one already
-kept is much closer to it), and the shards' lists are united into one flat graph. A
+kept is much closer to it), and the shards' lists are united into one flat graph, with links
+back. A
 greedy search from the shards' medoids leads to each asking vector's surroundings,
 and then spreads over everything within range. Cosines are in double precision.
 """
@@ -26,7 +27,7 @@ from transloom.sources.sinks import write_table
 #: Vectors for each cluster, and at most so many clusters and so many vectors to find their centres from.
 CLUSTER_ROWS, MAX_CLUSTERS, FIT_ROWS = 3000, 2048, 16384
 #: How much less than with its nearest centre a vector's cosine with the centre of another of its clusters may be.
-MARGIN = 0.2
+MARGIN = 0.12
 BLOCK_ROWS, SHARDS, DEGREE, POOL, STEPS = 4096, 8, 16, 48, 24
 _SLACK = 1.2  # a neighbour is dropped if a kept one is so many times closer to it than the vector is
 
@@ -80,9 +81,17 @@ def _graph(x: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
             united[rows] = _pruned(x, rows)
             lists.append(united)
             medoids.append(rows[np.argmax(near[rows, shard])])
-    width = 2 * DEGREE
-    graph = np.sort(np.concatenate(lists, axis=1), axis=1)[:, ::-1]
-    return graph[:, :width], np.array(medoids)
+    graph = np.sort(np.concatenate(lists, axis=1), axis=1)[:, ::-1][:, :2 * DEGREE]
+    # Links back, first to the vectors that fewest others lead to, so that none is cut off.
+    source, _ = np.nonzero(graph >= 0)
+    target = graph[graph >= 0]
+    order = np.lexsort((np.bincount(target, minlength=len(x))[source], target))
+    source, target = source[order], target[order]
+    rank = np.arange(len(target)) - np.searchsorted(target, target)
+    back = np.full(graph.shape, -1, np.int64)
+    few = rank < back.shape[1]
+    back[target[few], rank[few]] = source[few]
+    return np.concatenate([graph, back], axis=1), np.array(medoids)
 
 
 def _links(x: np.ndarray, asking: np.ndarray, own: np.ndarray, least: float) -> tuple[np.ndarray, np.ndarray]:
