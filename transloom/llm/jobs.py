@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from transloom.llm import benchmark_leaks as leaks
-from transloom.llm import id_files, licenses, near_dups, packing, secrets, sharding, toxicity, vector_near_dups
+from transloom.llm import id_files, licenses, near_dups, packing, passages, secrets, sharding, toxicity, vector_near_dups
 from transloom.llm.tokens import default_vocabulary
 from transloom.session import new_run_dir
 
@@ -92,3 +92,10 @@ def token_id_files(spark: SparkSession, folder: str) -> DataFrame:
 def near_duplicate_vectors(spark: SparkSession, folder: str) -> DataFrame:
     """Embeddings with a cosine of 0.95 or more to others: links and component of every vector."""
     return vector_near_dups.near_duplicate_vectors(_table(spark, folder, "embeddings"))
+
+
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """Documents without the passages of 50 bytes that documents with smaller ids hold: what was removed, and a digest of the rest."""
+    found = passages.repeated_passages(_table(spark, folder, "documents"))
+    removed = F.aggregate("removed", F.lit(0).cast("long"), lambda total, run: total + run["stop"] - run["start"])
+    return found.select("doc_id", "n_bytes", removed.alias("n_removed"), F.size("removed").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))

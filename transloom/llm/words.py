@@ -40,7 +40,8 @@ ALPHANUMERIC = word_table(bytes(b for b in range(128) if not chr(b).isalnum()))
 _powers = {"up": np.ones(1, U64), "down": np.ones(1, U64)}
 
 
-def _power(which: str, n: int) -> np.ndarray:
+def power(which: str, n: int) -> np.ndarray:
+    """The first ``n`` powers of the hashes' base ('up') or of its inverse ('down')."""
     if len(_powers[which]) < n:
         steps = np.full(max(n, _SLICE_BYTES + 1), _BASE if which == "up" else _BASE_INVERSE, U64)
         steps[0] = 1
@@ -100,7 +101,7 @@ class Words(NamedTuple):
     def prefixes(self, size: int) -> np.ndarray:
         """Hashes of the first ``size`` bytes of each word (all of a shorter word)."""
         ends = np.minimum(self.starts + size, self.ends)
-        return mix((self.sums[ends] - self.sums[self.starts]) * _power("down", len(self.sums))[self.starts] ^ U64(size))
+        return mix((self.sums[ends] - self.sums[self.starts]) * power("down", len(self.sums))[self.starts] ^ U64(size))
 
 
 def words_of(data: np.ndarray, offsets: np.ndarray, table: np.ndarray) -> Words:
@@ -116,8 +117,8 @@ def words_of(data: np.ndarray, offsets: np.ndarray, table: np.ndarray) -> Words:
     last[full[1:] - 1] = inside[full[1:] - 1]
     starts, ends = np.flatnonzero(first), np.flatnonzero(last) + 1
     sums = np.zeros(len(data) + 1, U64)
-    np.cumsum(values * _power("up", len(data)), dtype=U64, out=sums[1:])
-    hashes = mix((sums[ends] - sums[starts]) * _power("down", len(sums))[starts])
+    np.cumsum(values * power("up", len(data)), dtype=U64, out=sums[1:])
+    hashes = mix((sums[ends] - sums[starts]) * power("down", len(sums))[starts])
     return Words(hashes, starts, ends, np.searchsorted(starts, offsets), sums)
 
 
