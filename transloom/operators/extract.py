@@ -160,6 +160,7 @@ def _requirements(text: Column) -> Column:
 
 
 def _go_mod(text: Column) -> Column:
+    text = F.regexp_replace(text, r"//[^\r\n]*", "")  # a comment may hold a ')'
     blocks = F.regexp_extract_all(text, F.lit(r"(?ms)^[ \t]*require[ \t]*\((.*?)\)"), 1)
     block_lines = F.flatten(F.transform(blocks, lambda b: F.split(b, r"\r?\n")))
     firsts = F.transform(block_lines, lambda ln: F.regexp_extract(ln, r"^\s*(\S+)", 1))
@@ -169,17 +170,20 @@ def _go_mod(text: Column) -> Column:
 
 def _cargo(text: Column) -> Column:
     section = F.regexp_extract(text, r"(?ms)^[ \t]*\[dependencies\][^\n]*\n(.*?)(?=^[ \t]*\[|\z)", 1)
-    return F.regexp_extract_all(section, F.lit(r"(?m)^[ \t]*([A-Za-z0-9_.\-]+)[ \t]*="), 1)
+    return F.regexp_extract_all(section, F.lit(r"""(?m)^[ \t]*["']?([A-Za-z0-9_.\-]+)["']?[ \t]*="""), 1)
 
 
 def _package_json(text: Column) -> Column:
     parsed = F.from_json(text, "struct<dependencies: map<string,string>>", {"mode": "PERMISSIVE"})
-    return F.coalesce(F.map_keys(parsed["dependencies"]), F.array().cast("array<string>"))
+    # from_json also takes single quotes, and text after the object, which isn't valid within a list.
+    only = F.try_parse_json(F.concat(F.lit("["), text, F.lit("]")))
+    strict = only.isNotNull() & F.try_variant_get(only, "$[1]", "variant").isNull()
+    return F.coalesce(F.when(strict, F.map_keys(parsed["dependencies"])), F.array().cast("array<string>"))
 
 
 def _pom(text: Column) -> Column:
     deps = F.regexp_extract_all(text, F.lit(r"(?s)<dependency>(.*?)</dependency>"), 1)
-    ids = F.transform(deps, lambda d: F.regexp_extract(d, r"(?s)<artifactId>\s*(.*?)\s*</artifactId>", 1))
+    ids = F.flatten(F.transform(deps, lambda d: F.regexp_extract_all(d, F.lit(r"(?s)<artifactId>\s*(.*?)\s*</artifactId>"), 1)))
     return F.filter(ids, lambda n: n != "")
 
 

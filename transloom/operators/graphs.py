@@ -1,14 +1,15 @@
 """Graph jobs over a repository's Python code: class-hierarchy depth and import closure.
 
 Both are iterative: each round is one join of a frontier with an edge table,
-and the loop ends when a round adds nothing. Rounds are bounded by the longest
-chain in the graph, not by its size. Every few rounds the working tables are
+and the loop ends when a round adds nothing, however long the longest chain is. Every few rounds the working tables are
 checkpointed to the shared checkpoint folder, which cuts the lineage so a lost
 executor recomputes at most a few rounds.
 """
 
 from __future__ import annotations
 
+from itertools import count
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -30,7 +31,7 @@ def _cut(df: DataFrame, round_no: int) -> DataFrame:
     return _materialize(df) if round_no % CHECKPOINT_EVERY == 0 else df
 
 
-def class_hierarchy_depth(classes: DataFrame, max_rounds: int = 10_000) -> DataFrame:
+def class_hierarchy_depth(classes: DataFrame) -> DataFrame:
     """Depth of every class in its repository's inheritance chain (null on or above a cycle).
 
     A base resolves by its simple name to every class of the repository with
@@ -53,7 +54,7 @@ def class_hierarchy_depth(classes: DataFrame, max_rounds: int = 10_000) -> DataF
              .select("repo", "cid", "name", F.coalesce("n_bases", F.lit(0)).alias("n_bases"),
                      F.when(F.col("n_bases").isNull(), F.lit(0)).alias("depth")))
     state = _cut(state, 0)
-    for round_no in range(1, max_rounds + 1):
+    for round_no in count(1):
         settled = state.filter(F.col("depth").isNotNull())
         unsettled = state.filter(F.col("depth").isNull())
         # A name is settled when all classes holding it are settled.
@@ -105,7 +106,7 @@ def import_edges(modules: DataFrame, py_files: DataFrame) -> DataFrame:
     return m.join(stems, ["repo", "stem"]).select("repo", "src", "dst").filter(F.col("src") != F.col("dst")).distinct()
 
 
-def import_closure(modules: DataFrame, py_files: DataFrame, ok_files: DataFrame, max_rounds: int = 10_000) -> DataFrame:
+def import_closure(modules: DataFrame, py_files: DataFrame, ok_files: DataFrame) -> DataFrame:
     """Direct and transitive in-repository dependencies of every parsed Python file.
 
     Reachability grows by semi-naive rounds: only pairs found in the last round
@@ -117,7 +118,7 @@ def import_closure(modules: DataFrame, py_files: DataFrame, ok_files: DataFrame,
     hop = edges.select("repo", F.col("src").alias("mid"), F.col("dst").alias("next"))
     reach = edges
     frontier = edges
-    for round_no in range(1, max_rounds + 1):
+    for round_no in count(1):
         step = (frontier.withColumnRenamed("dst", "mid").join(hop, ["repo", "mid"])
                 .select("repo", "src", F.col("next").alias("dst"))
                 .filter(F.col("src") != F.col("dst")).distinct())

@@ -55,6 +55,7 @@ STATEMENT_KINDS = {
     ast.ClassDef: "class", ast.FunctionDef: "function", ast.AsyncFunctionDef: "function",
     ast.Import: "import", ast.ImportFrom: "import", ast.Assign: "assign", ast.Return: "return",
     ast.If: "if", ast.For: "for", ast.While: "while", ast.Try: "try_catch",
+    ast.TryStar: "try_catch",
 }
 
 
@@ -195,10 +196,7 @@ def file_nodes(source: str) -> list[dict]:
     try:
         tree = ast.parse(source)
     except Exception as exc:  # any failure to parse becomes the file's error row
-        row = _record("module")
-        row.update(node_id=0, parent_id=None, last_id=0, ordinal=0, depth=0, fn_index=None,
-                   error=f"{type(exc).__name__}: {exc}")
-        return [row]
+        return _error_row(f"{type(exc).__name__}: {exc}")
     rows: list[dict] = []
     module = _record("module", None, ast.get_docstring(tree, clean=True))
     # (row fields, children, parent id, ordinal, depth); children of synthetic rows are empty.
@@ -261,7 +259,25 @@ def file_status(source: str) -> list[dict]:
     return [{"error": None}]
 
 
-def _emit(batches, per_file, schema):
+def _storable(value):
+    """The value with lone surrogates, which source literals may hold but UTF-8 can't, replaced by '?'."""
+    if isinstance(value, str):
+        return value if value.isascii() else value.encode("utf-8", "replace").decode()
+    if isinstance(value, list):
+        return [_storable(v) for v in value]
+    if isinstance(value, dict):
+        return {k: _storable(v) for k, v in value.items()}
+    return value
+
+
+def _error_row(error: str) -> list[dict]:
+    """The only row of a file that can't be read."""
+    row = _record("module")
+    row.update(node_id=0, parent_id=None, last_id=0, ordinal=0, depth=0, fn_index=None, error=error)
+    return [row]
+
+
+def _emit(batches, per_file, schema, failed):
     names = [f.name for f in schema]
     for batch in batches:
         cols = {n: [] for n in names}
@@ -269,26 +285,30 @@ def _emit(batches, per_file, schema):
         paths = batch.column("path").to_pylist()
         texts = batch.column("text").to_pylist()
         for repo, path, text in zip(repos, paths, texts):
-            for row in per_file(text if text is not None else ""):
+            try:
+                rows = per_file(text if text is not None else "")
+            except Exception as exc:  # one file's failure is its own row, never the job's
+                rows = failed(f"{type(exc).__name__}: {exc}")
+            for row in rows:
                 row["repo"], row["path"] = repo, path
                 for n in names:
-                    cols[n].append(row.get(n))
+                    cols[n].append(_storable(row.get(n)))
         yield pa.RecordBatch.from_pydict(cols, schema=schema)
 
 
 def nodes_of_batches(batches):
     """``mapInArrow`` body: ``repo, path, text`` batches to node-row batches."""
-    yield from _emit(batches, file_nodes, NODE_ARROW_SCHEMA)
+    yield from _emit(batches, file_nodes, NODE_ARROW_SCHEMA, _error_row)
 
 
 def status_of_batches(batches):
     """``mapInArrow`` body: ``repo, path, text`` batches to one parse-status row per file."""
-    yield from _emit(batches, file_status, STATUS_ARROW_SCHEMA)
+    yield from _emit(batches, file_status, STATUS_ARROW_SCHEMA, lambda error: [{"error": error}])
 
 
 def classes_of_batches(batches):
     """``mapInArrow`` body: ``repo, path, text`` batches to class-row batches."""
-    yield from _emit(batches, file_classes, CLASS_ARROW_SCHEMA)
+    yield from _emit(batches, file_classes, CLASS_ARROW_SCHEMA, lambda error: [])
 
 
 # ---------------------------------------------------------------------------------------
@@ -301,7 +321,8 @@ DOC_FIELDS = ["kind", "name", "docstring", "type_name", "value", "import_names",
 
 # Node kinds a document may carry; others read back as 'unknown', a missing kind as 'module'.
 KNOWN_KINDS = ["module", "class", "function", "method", "parameter", "decorator", "import", "assign",
-               "return", "if", "for", "while", "try_catch", "list_comp", "field", "unknown"]
+               "return", "if", "for", "while", "try_catch", "list_comp", "field", "variable", "call", "binary_op",
+               "unary_op", "literal", "identifier", "block", "lambda", "unknown"]
 
 
 def flatten_document(doc: str):

@@ -32,6 +32,16 @@ def exact(col) -> Column:
 
 def factor(col) -> Column:
     return (F.col(col) if isinstance(col, str) else col).cast(FACTOR)
+
+
+def product(a: str, b: str) -> Column:
+    """``a * b`` as a double: exact in decimals where both fit ``FACTOR``, else the product of the doubles."""
+    x, y = F.col(a).cast("double"), F.col(b).cast("double")
+    p, q = x.try_cast(FACTOR), y.try_cast(FACTOR)
+    fits = F.coalesce((p.cast("double") == x) & (q.cast("double") == y), F.lit(False))
+    return F.when(fits, (p * q).cast("double")).otherwise(x * y)
+
+
 CLEAN_COLUMNS = ["entry_id", "scenario", "run_id", "step", "action", "intensity", "logged_at", "known"]
 
 
@@ -68,7 +78,7 @@ def action_deltas(clean: DataFrame, effects: DataFrame) -> DataFrame:
     eff = bounded(distinct_effects(effects), proof=[effects])
     return (clean.join(eff, "action", "inner")
             .select("entry_id", "scenario", "run_id", "step", "action", "variable",
-                    (factor("unit_delta") * factor("intensity")).cast("double").alias("delta")))
+                    product("unit_delta", "intensity").alias("delta")))
 
 
 def variables(world: DataFrame, deltas: DataFrame) -> DataFrame:

@@ -48,6 +48,8 @@ def checkpoint_root(spark: SparkSession) -> str:
     if current in _UNSET:
         current = spark.conf.get("spark.checkpoint.dir", None)
         if current in _UNSET:
+            if not sc.master.startswith("local") or sc.master.startswith("local-cluster"):
+                raise ValueError("set spark.checkpoint.dir to a folder that all machines of the cluster share")
             current = tempfile.mkdtemp(prefix="transloom-ckpt-")
         sc.setCheckpointDir(current)
         current = sc.getCheckpointDir() or current

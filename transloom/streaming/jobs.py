@@ -38,13 +38,14 @@ LIVE_SCHEMA = T.StructType([
 
 def read_stream(spark: SparkSession, folder: str, table: str, files_per_trigger: int | None = None,
                 glob: str | None = None) -> DataFrame:
-    """``table`` read as a stream from the Parquet files of ``folder`` with its declared schema."""
+    """``table`` read as a stream from the Parquet files of ``folder`` with its declared schema.
+
+    With ``glob``, the table is what ``folder`` holds under that name: a file, or a folder of part files.
+    """
     reader = spark.readStream.schema(SCHEMAS[table])
     if files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", files_per_trigger)
-    if glob:
-        reader = reader.option("pathGlobFilter", glob)
-    return reader.parquet(folder)
+    return reader.parquet(f"{folder.rstrip('/')}/{glob}" if glob else folder)
 
 
 def _run(stream: DataFrame, handler, checkpoint: str):
@@ -277,14 +278,14 @@ def final_state_stream(spark: SparkSession, log_folder: str, effects: DataFrame,
     changes (a row with a null variable).
     """
     sums = VersionedTable(spark, f"{root}/sums", SUM_SCHEMA, ["scenario", "run_id", "variable"])
-    eff = whatif.distinct_effects(effects)
+    eff = whatif.bounded(whatif.distinct_effects(effects), proof=[effects])
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         clean = batch.select("scenario", "run_id", whatif.normalise_action(F.col("action")).alias("action"),
                              F.coalesce("intensity", F.lit(1.0)).alias("intensity"))
-        deltas = clean.join(F.broadcast(eff), "action", "inner").select(
+        deltas = clean.join(eff, "action", "inner").select(
             "scenario", "run_id", "variable",
-            (whatif.factor("unit_delta") * whatif.factor("intensity")).cast("double").cast(whatif.EXACT).alias("delta"))
+            whatif.product("unit_delta", "intensity").cast(whatif.EXACT).alias("delta"))
         marks = clean.select("scenario", "run_id", F.lit(None).cast("string").alias("variable"),
                              F.lit(0).cast(whatif.EXACT).alias("delta"))
         b = deltas.unionByName(marks).groupBy("scenario", "run_id", "variable").agg(F.sum("delta").alias("d"))
