@@ -10,9 +10,12 @@ from collections import Counter
 
 import pytest
 
+from pyspark.sql import functions as F
+
 import brute
 from compare import duck
 from compare import data_dir
+from transloom.functions.text import camel_case, pascal_case, snake_case
 from transloom.plans import code, corpus, migration, mappings_sql
 
 FOLDERS = ["sf0.001", "odd"]
@@ -58,8 +61,6 @@ def test_rename_identifiers(spark, case):
 
 
 def test_rename_examples(spark):
-    from pyspark.sql import functions as F
-    from transloom.functions.text import camel_case, pascal_case, snake_case
     df = spark.createDataFrame([(s,) for s in ["getHistory", "HTTPServer", "Foo_Bar", "_", "ünïCode", ""]], "s string")
     got = {r.s: (r.a, r.b, r.c) for r in df.select("s", snake_case(F.col("s")).alias("a"),
                                                     pascal_case(F.col("s")).alias("b"),
@@ -201,18 +202,21 @@ def test_function_signatures(spark, case):
             return "()" if t == "rust" else "interface{}"
         return tmap.get(("python", t, a), a)
 
+    parsed = [(s, brute.functions(s["text"])) for s in srcs if s["language"] == "python" and brute.parses(s["text"])]
+    names = {n for _, fns in parsed for fn, _ in fns for n in (fn.name, *(a.arg for a in fn.args.args))}
+    # The case forms have tests of their own, on literal examples.
+    forms = {r.s: r for r in spark.createDataFrame([(n,) for n in names], "s string").select(
+        "s", snake_case(F.col("s")).alias("snake"), pascal_case(F.col("s")).alias("pascal"), camel_case(F.col("s")).alias("camel")).collect()}
     want = []
-    for s in srcs:
-        if s["language"] != "python" or not brute.parses(s["text"]):
-            continue
-        for i, (fn, cls) in enumerate(brute.functions(s["text"])):
+    for s, fns in parsed:
+        for i, (fn, cls) in enumerate(fns):
             ps = [(a.arg, brute.annotation(s["text"], a.annotation)) for a in fn.args.args]
             ret = brute.annotation(s["text"], fn.returns)
-            rp = ", ".join("&self" if n == "self" else f"{brute.snake(n)}: {T('rust', a)}" for n, a in ps)
-            r = f"pub fn {brute.snake(fn.name)}({rp})" + ("" if T("rust", ret) == "()" else f" -> {T('rust', ret)}")
-            gp = ", ".join(f"{brute.camel(n)} {T('go', a)}" for n, a in ps if n != "self")
+            rp = ", ".join("&self" if n == "self" else f"{forms[n].snake}: {T('rust', a)}" for n, a in ps)
+            r = f"pub fn {forms[fn.name].snake}({rp})" + ("" if T("rust", ret) == "()" else f" -> {T('rust', ret)}")
+            gp = ", ".join(f"{forms[n].camel} {T('go', a)}" for n, a in ps if n != "self")
             recv = f"(r *{cls}) " if cls else ""
-            g = f"func {recv}{brute.pascal(fn.name)}({gp})" + ("" if T("go", ret) == "" else f" {T('go', ret)}")
+            g = f"func {recv}{forms[fn.name].pascal}({gp})" + ("" if T("go", ret) == "" else f" {T('go', ret)}")
             want += [(s["repo"], s["path"], i, "rust", fn.name, r), (s["repo"], s["path"], i, "go", fn.name, g)]
     got = _rows(migration.function_signatures(spark, base),
                 ["repo", "path", "ordinal", "target_lang", "function_name", "signature"])
