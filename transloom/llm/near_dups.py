@@ -10,9 +10,9 @@ full shingle sets makes a link.
 Copies are reduced first: documents with equal sets form a class, and all later
 work is on classes. Candidate pairs are formed in two rounds. The first compares
 each class with the smallest class of each of its buckets, which joins large
-groups at a cost linear in their size. The second takes, within each bucket,
-only pairs whose classes are still in different components, so it finds every
-remaining link without forming all pairs of a group that is already connected.
+groups at a cost linear in their size. The second looks at buckets whose classes
+are still in different components: it compares their texts in blocks within a
+task, which finds every remaining link, and no pairs leave the task.
 """
 
 from __future__ import annotations
@@ -32,6 +32,8 @@ from transloom.sources.sinks import write_table
 
 U32 = np.uint32
 BANDS, ROWS = 24, 5
+#: Documents of a bucket that are compared with each other at once.
+BLOCK = 512
 #: Circular shift between neighbouring coordinates.
 _SHIFT = 0x61C88647
 
@@ -93,21 +95,23 @@ def _sketcher(size: int, bands: int, rows: int):
     return sketch
 
 
-def _verifier(size: int, percent: int):
-    def sets(column: pa.Array) -> list[np.ndarray]:
-        out = []
-        for low, high, data, offsets in text_slices(column):
-            words = words_of(data, offsets, SPACED)
-            values, _, cuts = shingles_of(words.hashes, words.offsets, size)
-            out += [distinct(values[cuts[i]:cuts[i + 1]]) for i in range(high - low)]
-        return out
+def _sets(column: pa.Array, size: int) -> list[np.ndarray]:
+    """Distinct shingles of each text."""
+    out = []
+    for low, high, data, offsets in text_slices(column):
+        words = words_of(data, offsets, SPACED)
+        values, _, cuts = shingles_of(words.hashes, words.offsets, size)
+        out += [distinct(values[cuts[i]:cuts[i + 1]]) for i in range(high - low)]
+    return out
+
 
+def _verifier(size: int, percent: int):
     def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for low in range(0, batch.num_rows, 256):
                 part = batch.slice(low, 256)
                 linked = []
-                for a, b in zip(sets(part.column("text_a")), sets(part.column("text_b"))):
+                for a, b in zip(_sets(part.column("text_a"), size), _sets(part.column("text_b"), size)):
                     both = np.concatenate([a, b])
                     both.sort()
                     shared = int(np.count_nonzero(both[1:] == both[:-1]))
@@ -116,6 +120,54 @@ def _verifier(size: int, percent: int):
     return verify
 
 
+def _shared(sets: list[np.ndarray]) -> np.ndarray:
+    """Number of shingles that each two of the sets share, counted over bounded stretches of the shingles."""
+    values, at = np.unique(np.concatenate(sets), return_inverse=True)
+    owner = np.repeat(np.arange(len(sets)), [len(s) for s in sets])
+    common = np.bincount(at) > 1
+    place = np.cumsum(common) - 1
+    owner, at = owner[common[at]], place[at[common[at]]]
+    order = np.argsort(at, kind="stable")
+    owner, at = owner[order], at[order]
+    total = np.zeros((len(sets), len(sets)), np.float32)
+    for low in range(0, int(common.sum()), 4096):
+        a, b = np.searchsorted(at, (low, low + 4096))
+        held = np.zeros((len(sets), 4096), np.float32)
+        held[owner[a:b], at[a:b] - low] = 1
+        total += held @ held.T
+    return total
+
+
+def _block_links(size: int, percent: int):
+    """Links within blocks of documents that share a bucket: each linked one with the smallest it leads to."""
+    def link(table: pa.Table) -> pa.Table:
+        table = table.combine_chunks().sort_by([("bucket", "ascending"), ("pair", "ascending")])
+        bucket, pair, node, component = (table.column(c).to_numpy() for c in ("bucket", "pair", "node", "component"))
+        cuts = np.concatenate([[0], np.flatnonzero((bucket[1:] != bucket[:-1]) | (pair[1:] != pair[:-1])) + 1, [len(bucket)]])
+        found = []
+        for low, high in zip(cuts[:-1], cuts[1:]):
+            own, of = node[low:high], component[low:high]
+            if high - low < 2 or (of == of[0]).all():
+                continue
+            sets = _sets(table.column("text").slice(low, high - low), size)
+            n = np.array([len(s) for s in sets])
+            shared = _shared(sets)
+            a, b = np.nonzero((100 * shared >= percent * (n[:, None] + n[None] - shared)) & (of[:, None] != of[None]))
+            # The smallest node in reach joins the same components as all the links do.
+            root = np.arange(len(own))
+            while len(a):
+                before = root.copy()
+                np.minimum.at(root, a, root[b])
+                root = root[root]
+                if (root == before).all():
+                    break
+            moved = np.flatnonzero(root != np.arange(len(own)))
+            found.append(np.stack([own[moved], own[root[moved]]]))
+        a, b = np.concatenate(found, axis=1) if found else np.zeros((2, 0), np.int64)
+        return pa.table({"a": a, "b": b})
+    return link
+
+
 def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80, bands: int = BANDS, rows: int = ROWS) -> DataFrame:
     """Components of documents linked by a Jaccard similarity of ``percent`` or more.
 
@@ -157,13 +209,20 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80,
     labels = connected_components(links)
     placed = (shared.select("bucket", "node").join(labels, "node", "left")
               .select("bucket", "node", F.coalesce("component", "node").alias("component")))
-    open_buckets = (placed.groupBy("bucket").agg(F.min("component").alias("lo"), F.max("component").alias("hi"), F.count(F.lit(1)).alias("m"))
-                    .where("lo < hi and m > 2").select("bucket"))
-    placed = write_table(placed.join(open_buckets, "bucket"), new_run_dir(spark, "open") + "/t")
-    rest = (placed.toDF("bucket", "a", "of_a").join(placed.toDF("bucket", "b", "of_b"), "bucket")
-            .where("a < b and of_a <> of_b").select("a", "b"))
-    more = verified(rest)
-    labels = connected_components(links.union(more))
+    sets = (placed.groupBy("bucket").agg(F.min("component").alias("lo"), F.max("component").alias("hi"), F.count(F.lit(1)).alias("m"),
+                                         F.sum(F.xxhash64("node").cast("decimal(38,0)")).alias("members")).where("lo < hi and m > 2"))
+    # Bands that gather the same documents need one look only.
+    open_buckets = sets.groupBy("members", "m").agg(F.min("bucket").alias("bucket")).withColumn("blocks", F.ceil(F.col("m") / BLOCK).cast("int"))
+    block = F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int")
+    pairs = F.transform(F.sequence(F.lit(0), F.col("blocks") - 1), lambda other: F.least(other, block) * F.col("blocks") + F.greatest(other, block))
+    placed = write_table(placed.join(open_buckets.select("bucket", "blocks"), "bucket").select("bucket", "node", "component", F.explode(pairs).alias("pair")),
+                         new_run_dir(spark, "open") + "/t")
+    tasks = 1 + placed.count() // (2 * BLOCK)
+    nodes = sizes.join(placed.select("node").distinct(), "node").select(F.col("node").alias("doc_id"), "text_key")
+    texts = keyed.join(nodes, ["doc_id", "text_key"]).dropDuplicates(["doc_id", "text_key"]).select(F.col("doc_id").alias("node"), "text")
+    more = (placed.join(texts, "node").withColumn("task", F.pmod(F.xxhash64("bucket", "pair"), F.lit(tasks))).groupBy("task")
+            .applyInArrow(lambda table: _block_links(shingle_words, percent)(table), "a long, b long"))
+    labels = connected_components(links.union(write_table(more, new_run_dir(spark, "links") + "/t")))
     named = (classes.select("set_id", "node").join(labels, "node", "left")
              .select("set_id", F.coalesce("component", "node").alias("component")))
     # Copies share a set; the few sets are the small side, and adaptive execution splits a set that many rows share.
