@@ -8,13 +8,14 @@ import zlib
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from transloom.llm import benchmark_leaks, id_coder, id_files, licenses, near_dups, packing, passages, secrets, sharding, toxicity, vector_near_dups
 from transloom.llm.bwt import merge, transform
-from transloom.llm.tokens import default_vocabulary
+from transloom.llm.tokens import default_vocabulary, encoder
 
 DOCS = "doc_id long, text string, score string, row string, shard string"
 WORDS = [a + b + c for a in ("ba", "ko", "ti", "wé") for b in ("lu", "mer", "sa", "x") for c in ("n", "do", "pi", "")]
@@ -115,6 +116,15 @@ def test_packing_keeps_every_id_once_and_in_order(corpus, nothing):
     assert packing.pack_documents(nothing, default_vocabulary()).count() == 0
 
 
+def test_remembered_pieces_have_the_ids_of_whole_texts():
+    letters = [chr(c) for c in range(33, 0x260)]
+    texts = [" ".join(f"x{c}y {c}, Q{c}" for c in letters), " ".join(f"a{chr(c)}." for c in range(33, 0x600)), "", None,
+             "Don't. it's, 12. a1. a.. b., ?! H\u0331a. İ, ΣΑΣ. ẞ ǰ. <|endoftext|>. x<|endoftext|>, \x01. \t x\ty. \xa0z.", "word Word word, WORD?\nword"]
+    encode = encoder(default_vocabulary())
+    whole = [np.array(encode.tokenizer.encode(t or "", add_special_tokens=False).ids, "<u4").tobytes() for t in texts]
+    assert encode(pa.array(["before", *texts]).slice(1)) == whole
+
+
 def test_cuts_are_the_cheapest():
     rng = random.Random(1)
     for _ in range(50):

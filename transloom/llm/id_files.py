@@ -43,9 +43,9 @@ def write_id_files(docs: DataFrame, path: str, vocabulary: str) -> None:
 
         kinds = [pa.int32(), pa.int64(), pa.list_(pa.int64()), pa.list_(pa.int64()), pa.int64(), pa.binary(), pa.list_(pa.int32()), pa.list_(pa.int64()), pa.binary()]
         for batch in batches:
-            for low in range(0, batch.num_rows, 500):
-                part = batch.slice(low, 500)
-                for key, ids in zip(part.column("doc_id").to_pylist(), encoder(vocabulary)(part.column("text").to_pylist())):
+            for low in range(0, batch.num_rows, 2000):
+                part = batch.slice(low, 2000)
+                for key, ids in zip(part.column("doc_id").to_pylist(), encoder(vocabulary)(part.column("text"))):
                     keys.append(key)
                     run.append(ids + end)
                     size += len(ids) // 4 + 1

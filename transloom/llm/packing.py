@@ -107,9 +107,9 @@ def pack_documents(docs: DataFrame, vocabulary: str, size: int = 2048) -> DataFr
             return out
 
         for batch in batches:
-            for low in range(0, batch.num_rows, 500):
-                part = batch.slice(low, 500)
-                for key, ids in zip(part.column("doc_id").to_pylist(), encoder(vocabulary)(part.column("text").to_pylist())):
+            for low in range(0, batch.num_rows, 2000):
+                part = batch.slice(low, 2000)
+                for key, ids in zip(part.column("doc_id").to_pylist(), encoder(vocabulary)(part.column("text"))):
                     keys.append(key)
                     run.append(ids + end)
                     total += len(ids) // 4 + 1
