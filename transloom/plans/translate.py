@@ -41,9 +41,15 @@ def file_skeletons(spark: SparkSession, base: str, target: str = "rust") -> Data
 
 
 def translated(spark: SparkSession, base: str, target: str = "rust", max_files: int = 500) -> DataFrame:
-    """The translation outputs, computed (not written)."""
-    corpus = nodes.corpus_nodes(source_texts(spark, base))
-    return codegen.translate_corpus(corpus, resolved_mappings(spark, base), target, max_files)
+    """The translation outputs, computed (not written).
+
+    Files past the first ``max_files`` of their repository are 'skipped', and never parsed.
+    """
+    texts = source_texts(spark, base)
+    first = codegen.first_files(texts, max_files)
+    corpus = nodes.corpus_nodes(texts.join(first, KEY, "left_semi"))
+    done = codegen.translate_corpus(corpus, resolved_mappings(spark, base), target)
+    return done.unionByName(codegen.skipped_files(texts.select(*KEY).join(first, KEY, "left_anti"), target))
 
 
 def translate_corpus(spark: SparkSession, base: str, target: str = "rust", max_files: int = 500,
