@@ -49,3 +49,19 @@ def test_scans_are_pruned(spark):
     assert "ReadSchema" in plan and "output:" not in plan and "error:" not in plan
     plan = _plan(quality.benchmark_speedup(spark, base))
     assert "measured_at" not in plan
+
+
+def test_profiles_read_the_feed_once_and_shuffle_no_content(spark):
+    plan = _plan(corpus.repo_profiles(spark, os.path.join(data_dir(), "sf0.001")))
+    assert plan.count("FileScan parquet") == 1 and "Join" not in plan
+
+
+@pytest.mark.parametrize("job", [translate.file_skeletons, translate.translated, migration.corpus_nodes])
+def test_files_are_parsed_once(spark, job):
+    assert _plan(job(spark, os.path.join(data_dir(), "sf0.001"))).count("MapInArrow") == 1
+
+
+@pytest.mark.parametrize("job", [migration.find_nodes, migration.import_usage, migration.migration_readiness,
+                                 migration.import_closure, translate.type_declarations])
+def test_jobs_that_reuse_nodes_read_them_back(spark, job):
+    assert "MapInArrow" not in _plan(job(spark, os.path.join(data_dir(), "sf0.001")))

@@ -78,6 +78,19 @@ def winners(versions: DataFrame) -> DataFrame:
             .select(*KEY, "n_versions", F.col("best.rk").alias("rk"), F.col("best.vkey").alias("vkey")))
 
 
+def live_sizes(feed: DataFrame) -> DataFrame:
+    """``repo, path, size_bytes`` of the live file set, for jobs that read no content.
+
+    One scan and one aggregation: only ranking fields and sizes are shuffled, at
+    most one row per path and partition.
+    """
+    v = with_validation(feed).filter(F.col("reason").isNull())
+    v = v.withColumn("content_sha", F.sha2("content", 256)).withColumn("is_delete", F.col("op_norm") == "delete")
+    top = F.max(F.struct(rank_struct().alias("rk"), F.octet_length("content").cast("long").alias("size_bytes")))
+    best = v.groupBy(*KEY).agg(top.alias("top"))
+    return best.filter(~F.col("top.rk.is_delete")).select(*KEY, "top.size_bytes")
+
+
 def attach_content(win: DataFrame, versions: DataFrame, extra: list[str] | None = None) -> DataFrame:
     """Join the winning upserts back to their rows, by fingerprint, to fetch content."""
     w = win.filter(~F.col("rk.is_delete")).select(*KEY, "vkey", "n_versions", *(extra or []))
@@ -247,6 +260,6 @@ def language_trend(feed: DataFrame) -> DataFrame:
 
 
 __all__ = [
-    "ingest_quarantine", "valid_versions", "current_files", "merge_changes", "state_from_feed",
+    "ingest_quarantine", "valid_versions", "live_sizes", "current_files", "merge_changes", "state_from_feed",
     "live_from_state", "repo_churn", "late_arrivals", "language_trend", "add_months_utc",
 ]

@@ -2,7 +2,7 @@
 
 Every classification here is a column expression over ``path``, so it runs in the
 scan stage; only the profile aggregations shuffle, and they shuffle small rows
-(keys and counts), never file content.
+(keys and counts), never file content. Jobs on sizes take ``repo, path, size_bytes``.
 """
 
 from __future__ import annotations
@@ -47,14 +47,9 @@ def dependency_files(files: DataFrame) -> DataFrame:
             .filter(F.col("manifest").isNotNull()))
 
 
-def source_files(files: DataFrame) -> DataFrame:
-    """Kept, language-mapped files with their size (the corpus of most jobs)."""
-    return detect_language(files).withColumn("size_bytes", F.octet_length("content").cast("long"))
-
-
 def language_distribution(files: DataFrame) -> DataFrame:
     """Files and bytes per repository and language."""
-    return (source_files(files).groupBy("repo", "language")
+    return (detect_language(files).groupBy("repo", "language")
             .agg(F.count(F.lit(1)).alias("files"), F.sum("size_bytes").cast("long").alias("bytes")))
 
 
@@ -66,18 +61,17 @@ def repo_manifest(files: DataFrame) -> DataFrame:
     manifest names and the per-language file counts. Per-repository lists are
     bounded: at most one entry per known language or manifest name.
     """
-    slim = files.select(*KEY, F.octet_length("content").cast("long").alias("size_bytes"))
-    repos = slim.select("repo").distinct()
-    dist = (detect_language(slim).groupBy("repo", "language")
-            .agg(F.count(F.lit(1)).alias("files"), F.sum("size_bytes").alias("bytes")))
-    per_repo = dist.groupBy("repo").agg(
-        F.min_by("language", F.struct((-F.col("files")).alias("n"), F.col("language"))).alias("primary_language"),
-        F.sum("files").cast("long").alias("total_files"),
-        F.sum("bytes").cast("long").alias("total_bytes"),
-        F.map_from_entries(F.sort_array(F.collect_list(F.struct("language", "files")))).alias("language_distribution"))
-    manifests = (dependency_files(slim).groupBy("repo")
-                 .agg(F.sort_array(F.collect_set("manifest")).alias("dependency_files")))
-    out = repos.join(per_repo, "repo", "left").join(manifests, "repo", "left")
+    kept = ~in_skipped_dir(F.col("path"))
+    dist = (files.groupBy("repo", F.when(kept, language_of(F.col("path"))).alias("language"))
+            .agg(F.count(F.lit(1)).alias("files"), F.sum("size_bytes").alias("bytes"),
+                 F.collect_set(F.when(kept, manifest_of(F.col("path")))).alias("manifests")))
+    source = F.col("language").isNotNull()
+    out = dist.groupBy("repo").agg(
+        F.min_by("language", F.when(source, F.struct((-F.col("files")).alias("n"), F.col("language")))).alias("primary_language"),
+        F.sum(F.when(source, F.col("files"))).cast("long").alias("total_files"),
+        F.sum(F.when(source, F.col("bytes"))).cast("long").alias("total_bytes"),
+        F.map_from_entries(F.sort_array(F.collect_list(F.when(source, F.struct("language", "files"))))).alias("language_distribution"),
+        F.sort_array(F.array_distinct(F.flatten(F.collect_list("manifests")))).alias("dependency_files"))
     return out.select(
         "repo",
         F.coalesce("primary_language", F.lit("unknown")).alias("primary_language"),
@@ -108,7 +102,7 @@ def output_paths(files: DataFrame, target_lang: str) -> DataFrame:
 def largest_files_topk(files: DataFrame, k: int = 10) -> DataFrame:
     """The ``k`` largest source files of each repository (ties by path)."""
     w = Window.partitionBy("repo").orderBy(F.col("size_bytes").desc(), F.col("path").cast("binary"))
-    return (source_files(files.select(*KEY, "content")).select(*KEY, "language", "size_bytes")
+    return (detect_language(files).select(*KEY, "language", "size_bytes")
             .withColumn("rank", F.row_number().over(w)).filter(F.col("rank") <= k))
 
 
@@ -120,7 +114,7 @@ def file_size_quantiles(files: DataFrame, accuracy: int = 100_000) -> DataFrame:
     ``1 / accuracy`` of the group size.
     """
     q = F.percentile_approx("size_bytes", [0.25, 0.5, 0.75, 0.99], accuracy)
-    out = (source_files(files.select(*KEY, "content")).groupBy("language")
+    out = (detect_language(files).groupBy("language")
            .agg(F.count(F.lit(1)).alias("files"), F.max("size_bytes").alias("max_bytes"), q.alias("q")))
     return out.select("language", "files", "max_bytes",
                       *[F.col("q")[i].cast("long").alias(n) for i, n in enumerate(["p25", "p50", "p75", "p99"])])
@@ -128,7 +122,8 @@ def file_size_quantiles(files: DataFrame, accuracy: int = 100_000) -> DataFrame:
 
 def duplicate_files(files: DataFrame) -> DataFrame:
     """Groups of byte-identical source files (equal SHA-256) with two or more members."""
-    fp = source_files(files).select(*KEY, "size_bytes", F.sha2(F.col("content"), 256).alias("sha256"))
+    fp = detect_language(files).select(*KEY, F.octet_length("content").cast("long").alias("size_bytes"),
+                                       F.sha2(F.col("content"), 256).alias("sha256"))
     out = fp.groupBy("sha256").agg(
         F.first("size_bytes").alias("size_bytes"), F.count(F.lit(1)).alias("copies"),
         F.count_distinct("repo").alias("repos"),

@@ -27,10 +27,15 @@ def _feed(spark: SparkSession, base: str) -> DataFrame:
 
 
 def live_files(spark: SparkSession, base: str) -> DataFrame:
-    """The live file set, computed (not written): the input of most corpus jobs."""
+    """The live file set, computed (not written): the input of jobs that read content."""
     return changes.current_files(_feed(spark, base))
 
 
+def live_sizes(spark: SparkSession, base: str) -> DataFrame:
+    """Paths and sizes of the live file set: the input of jobs that read no content."""
+    return changes.live_sizes(_feed(spark, base))
+
+
 def current_files(spark: SparkSession, base: str, out_dir: str | None = None) -> DataFrame:
     """Merge the change feed into the live file set; write it and the quarantined rows."""
     feed = _feed(spark, base)
@@ -50,30 +55,30 @@ def fingerprint_files(spark: SparkSession, base: str) -> DataFrame:
 
 
 def prune_directories(spark: SparkSession, base: str) -> DataFrame:
-    return files.prune_directories(live_files(spark, base)).select("repo", "path")
+    return files.prune_directories(live_sizes(spark, base)).select("repo", "path")
 
 
 def detect_language(spark: SparkSession, base: str, language: str | None = None) -> DataFrame:
-    return files.detect_language(live_files(spark, base), language).select("repo", "path", "language")
+    return files.detect_language(live_sizes(spark, base), language).select("repo", "path", "language")
 
 
 def dependency_files(spark: SparkSession, base: str) -> DataFrame:
-    return files.dependency_files(live_files(spark, base)).select("repo", "path", "manifest")
+    return files.dependency_files(live_sizes(spark, base)).select("repo", "path", "manifest")
 
 
 def language_distribution(spark: SparkSession, base: str) -> DataFrame:
-    return files.language_distribution(live_files(spark, base))
+    return files.language_distribution(live_sizes(spark, base))
 
 
 def repo_profiles(spark: SparkSession, base: str) -> DataFrame:
     """Repository profiles, computed (not written)."""
-    return files.repo_manifest(live_files(spark, base))
+    return files.repo_manifest(live_sizes(spark, base))
 
 
 def repo_manifest(spark: SparkSession, base: str, out_dir: str | None = None) -> DataFrame:
     """Profile every repository and write the manifest table."""
     out = out_dir or new_run_dir(spark, "repo_manifest")
-    return write_table(files.repo_manifest(live_files(spark, base)), f"{out}/manifest")
+    return write_table(files.repo_manifest(live_sizes(spark, base)), f"{out}/manifest")
 
 
 def repo_churn(spark: SparkSession, base: str) -> DataFrame:
@@ -93,19 +98,19 @@ def language_trend(spark: SparkSession, base: str) -> DataFrame:
 
 
 def cap_per_repo(spark: SparkSession, base: str, n: int = 500) -> DataFrame:
-    return files.cap_per_repo(live_files(spark, base), n)
+    return files.cap_per_repo(live_sizes(spark, base), n)
 
 
 def output_paths(spark: SparkSession, base: str, target_lang: str = "rust") -> DataFrame:
-    return files.output_paths(live_files(spark, base), target_lang)
+    return files.output_paths(live_sizes(spark, base), target_lang)
 
 
 def largest_files_topk(spark: SparkSession, base: str, k: int = 10) -> DataFrame:
-    return files.largest_files_topk(live_files(spark, base), k)
+    return files.largest_files_topk(live_sizes(spark, base), k)
 
 
 def file_size_quantiles(spark: SparkSession, base: str) -> DataFrame:
-    return files.file_size_quantiles(live_files(spark, base))
+    return files.file_size_quantiles(live_sizes(spark, base))
 
 
 def duplicate_files(spark: SparkSession, base: str) -> DataFrame:

@@ -1,8 +1,9 @@
 """Jobs over syntax nodes: parsing, search, mapping to Rust and Go, tests and graphs.
 
 Each job takes a session and the folder holding the input tables. Python files
-are parsed once per job on executors; jobs needing only parse status use a
-status-only pass that emits one row per file.
+are parsed once per job on executors: a job that uses its nodes several times
+writes them to the shared checkpoint folder first. Jobs needing only parse status
+use a status-only pass that emits one row per file.
 """
 
 from __future__ import annotations
@@ -13,6 +14,8 @@ from pyspark.sql import functions as F
 from transloom.operators import extract, graphs, migrate, nodes
 from transloom.plans.code import manifest_packages, source_texts
 from transloom.plans.mappings import resolved_mappings
+from transloom.session import new_run_dir
+from transloom.sources.sinks import write_table
 from transloom.sources.tables import Tables
 
 KEY = ["repo", "path"]
@@ -22,6 +25,11 @@ def _python_tree(spark: SparkSession, base: str) -> DataFrame:
     return nodes.tree_nodes(nodes.python_nodes(source_texts(spark, base)))
 
 
+def _written_nodes(spark: SparkSession, found: DataFrame) -> DataFrame:
+    """Nodes written once, for jobs that read them several times."""
+    return write_table(found, f"{new_run_dir(spark, 'nodes')}/nodes")
+
+
 def python_nodes(spark: SparkSession, base: str) -> DataFrame:
     return nodes.python_nodes(source_texts(spark, base))
 
@@ -36,6 +44,7 @@ def find_nodes(spark: SparkSession, base: str, kind: str = "function",
     all_nodes = corpus_nodes(spark, base)
     roots = None
     if within_kind is not None:
+        all_nodes = _written_nodes(spark, all_nodes)
         roots = all_nodes.filter(F.col("kind") == within_kind).select(*KEY, "node_id")
     return nodes.find_nodes(all_nodes, kind, roots)
 
@@ -66,7 +75,8 @@ def map_stdlib(spark: SparkSession, base: str) -> DataFrame:
 
 
 def import_usage(spark: SparkSession, base: str) -> DataFrame:
-    return migrate.import_usage(map_stdlib(spark, base))
+    tree = nodes.tree_nodes(_written_nodes(spark, python_nodes(spark, base)))
+    return migrate.import_usage(migrate.map_stdlib(tree, resolved_mappings(spark, base)))
 
 
 def map_dependencies(spark: SparkSession, base: str) -> DataFrame:
@@ -88,7 +98,9 @@ def function_signatures(spark: SparkSession, base: str) -> DataFrame:
 
 
 def migration_readiness(spark: SparkSession, base: str) -> DataFrame:
-    return migrate.migration_readiness(parse_status(spark, base), map_stdlib(spark, base),
+    found = _written_nodes(spark, python_nodes(spark, base))
+    return migrate.migration_readiness(nodes.file_status(found.withColumn("language", F.lit("python"))),
+                                       migrate.map_stdlib(nodes.tree_nodes(found), resolved_mappings(spark, base)),
                                        map_dependencies(spark, base))
 
 
@@ -97,11 +109,10 @@ def class_hierarchy_depth(spark: SparkSession, base: str) -> DataFrame:
 
 
 def import_closure(spark: SparkSession, base: str) -> DataFrame:
-    texts = source_texts(spark, base)
-    status = nodes.parse_status(texts, nodes.python_parse_errors(texts))
-    py_files = status.filter(F.col("language") == "python").select(*KEY)
-    ok_files = status.filter((F.col("language") == "python") & (F.col("status") == "ok")).select(*KEY)
-    return graphs.import_closure(map_stdlib(spark, base), py_files, ok_files)
+    found = _written_nodes(spark, python_nodes(spark, base))
+    modules = found.filter(F.col("node_id") == 0)
+    stdlib = migrate.map_stdlib(nodes.tree_nodes(found), resolved_mappings(spark, base))
+    return graphs.import_closure(stdlib, modules.select(*KEY), modules.filter(F.col("error").isNull()).select(*KEY))
 
 
 def dependency_graph_components(spark: SparkSession, base: str) -> DataFrame:

@@ -30,7 +30,8 @@ def statement_fragments(spark: SparkSession, base: str, target: str = "rust") ->
 
 
 def type_declarations(spark: SparkSession, base: str, target: str = "rust") -> DataFrame:
-    return codegen.type_declarations(_python_tree(spark, base), resolved_mappings(spark, base), target)
+    tree = write_table(_python_tree(spark, base), f"{new_run_dir(spark, 'nodes')}/nodes")  # read twice, parsed once
+    return codegen.type_declarations(tree, resolved_mappings(spark, base), target)
 
 
 def file_skeletons(spark: SparkSession, base: str, target: str = "rust") -> DataFrame:
