@@ -188,6 +188,15 @@ def test_secrets(corpus, nothing, spark):
     assert masked == {0: "é [SECRET]", 1: "see [SECRET] and [SECRET]", 2: "the value [SECRET] alone", **{i: texts[i] for i in (3, 4, 5)}}
     assert secrets.find_secrets(nothing, secrets.fit_markov(nothing)).count() == 0
 
+    letters, path = draw("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz", 24), "/balun/komerdo/tisapi/koludo/" * 3
+    finder = secrets.SecretFinder(model)
+    found = lambda text: [(kind, text[a:b]) for a, kind, b in finder.spans(text)]
+    assert found(f"the value {letters} alone") == [("random", letters)]
+    assert found(path + keys[52]) == [("random", keys[52])]
+    assert found(path + keys[53] + path + letters + path) == [("random", keys[53]), ("random", letters)]
+    assert found(f"{access}/{keys[54]}") == [("access", access), ("random", "/" + keys[54])]
+    assert found(path) == found("balunkomerdotisapikoludo " + "=" * 40) == []
+
 
 def test_toxicity_of_held_out_texts(spark, nothing):
     rng = random.Random(4)

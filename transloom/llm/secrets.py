@@ -2,8 +2,9 @@
 
 Two Markov models give the chance of each character after the one before it: one
 of random strings, such as keys and tokens, one of ordinary identifiers and words.
-A long run of key characters counts as a secret if its log-likelihood ratio per
-character is high enough. Both models are trained from labelled samples.
+In every long run of key characters, whole or in part, a string counts as a secret
+if its log-likelihood ratio per character is high enough. Both models are trained
+from labelled samples.
 """
 
 from __future__ import annotations
@@ -24,15 +25,17 @@ KINDS = ("assign", "access", "hex", "random")
 _ASSIGN = re.compile(r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", re.I | re.A)
 _ACCESS = re.compile(r"AKIA[A-Z0-9]{16,}")
 _HEX = re.compile(r"[0-9a-f]{24,}")
-#: Only runs with a digit among their first 32 characters are judged: words and names of ordinary prose aren't.
-_CANDIDATE = re.compile(r"(?<![A-Za-z0-9+/_=-])(?=[A-Za-z+/_=-]{0,31}[0-9])[A-Za-z0-9+/_=-]{20,}")
+#: Characters of the shortest string that is judged.
+_SHORTEST = 20
+_RUN = re.compile(rf"[A-Za-z0-9+/_=-]{{{_SHORTEST},}}")
 
 _PLACES = np.full(128, 64, np.int64)
 _PLACES[[ord(c) for c in "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/"]] = np.arange(64)
 STATES = 65
-_KEYS, _SIGNS = np.zeros(256, bool), np.zeros(256, bool)
+_KEYS, _SIGNS, _JOINS = np.zeros((3, 256), bool)
 _KEYS[list(b"ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/_=-")] = True
 _SIGNS[list(b":=")] = True
+_JOINS[list(b"+/_=-")] = True
 #: Least log-likelihood ratio per character (natural logarithm).
 THRESHOLD = 0.5
 
@@ -49,9 +52,34 @@ class MarkovRatio:
 
     ratio: np.ndarray
 
-    def __call__(self, value: str) -> float:
-        pairs = _pairs(value)
-        return float(self.ratio[pairs].mean()) if len(pairs) else 0.0
+    def random_strings(self, run: str, threshold: float) -> list[tuple[int, int]]:
+        """``(start, end)`` of the strings in a run of key characters whose ratio per pair reaches ``threshold``.
+
+        If the whole run doesn't, every ``_SHORTEST`` characters of it are judged as if they stood alone, so that a path or
+        name before a key can't hide it. Signs that join words speak for neither model.
+        """
+        joins = _JOINS[np.frombuffer(run.encode(), np.uint8)]
+        sums = np.concatenate([[0], np.cumsum(np.where(joins[1:] | joins[:-1], 0, self.ratio[_pairs(run)]))])
+        last = _SHORTEST - 1
+        if sums[-1] >= threshold * (len(run) - 1):
+            return [(0, len(run))]
+        high = np.flatnonzero(sums[last:] - sums[:-last] >= threshold * last)
+        if not len(high):
+            return []
+        edges, found = np.concatenate([[-1], np.flatnonzero(joins), [len(run)]]), []
+        whole_parts = lambda a, b: (int(edges[np.searchsorted(edges, a) - 1]) + 1, int(edges[np.searchsorted(edges, b, "right")]))
+        gaps = np.flatnonzero(np.diff(high) > last)
+        for low, top in zip(high[np.append(0, gaps + 1)], high[np.append(gaps, -1)] + last):
+            # Without the ordinary characters at both ends, unless too little is left for a string of its own.
+            a, b = whole_parts(low + last - np.argmin(sums[low:low + last + 1][::-1]), top - last + np.argmax(sums[top - last:top + 1]))
+            if b - a < _SHORTEST:
+                a, b = whole_parts(low, top)
+                if sums[b - 1] - sums[a] < threshold * (b - a - 1):
+                    continue
+            if found and a <= found[-1][1]:
+                a = found.pop()[0]
+            found.append((a, b))
+        return found
 
 
 def _suspects(column: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
@@ -117,10 +145,11 @@ class SecretFinder:
     def spans(self, text: str, signs: bool = True, runs: bool = True) -> list[tuple[int, str, int]]:
         found = patterns(text, signs, runs)
         if runs:
-            taken = [(a, b) for a, _, b in found]
-            for m in _CANDIDATE.finditer(text):
-                if self.model(m[0]) >= self.threshold and not any(a < m.end() and m.start() < b for a, b in taken):
-                    found.append((m.start(), "random", m.end()))
+            end = 0
+            for a, _, b in [*sorted(found), (len(text), "", len(text))]:
+                for m in _RUN.finditer(text, end, max(a, end)):
+                    found += [(m.start() + first, "random", m.start() + last) for first, last in self.model.random_strings(m[0], self.threshold)]
+                end = max(end, b)
         return sorted(found, key=lambda s: (s[0], KINDS.index(s[1])))
 
     def of(self, column: pa.Array) -> Iterator[tuple[str | None, list[tuple[int, str, int]]]]:
