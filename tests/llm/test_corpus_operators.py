@@ -10,6 +10,7 @@ from collections import Counter
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark import cloudpickle
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
@@ -65,8 +66,8 @@ def test_near_duplicates(corpus, nothing):
     assert near_dups.near_duplicates(nothing).count() == 0
 
 
-def test_repeated_passages(corpus, nothing):
-    rows = [(r.doc_id, (r.text or "").encode()) for r in corpus.collect()]
+def _without_repeats(rows: list[tuple[int | None, bytes]]) -> Counter:
+    """Id, length and what stays of each text, by looking up every string of 50 bytes."""
     last = 1 << 62
     least: dict[bytes, int] = {}
     for doc, data in rows:
@@ -79,12 +80,41 @@ def test_repeated_passages(corpus, nothing):
             if least[data[i:i + 50]] < (last if doc is None else doc):
                 gone[i:i + 50] = True
         want[doc, len(data), bytes(b for b, g in zip(data, gone) if not g)] += 1
+    return want
+
+
+def test_repeated_passages(corpus, nothing):
+    rows = [(r.doc_id, (r.text or "").encode()) for r in corpus.collect()]
+    want = _without_repeats(rows)
     got = passages.repeated_passages(corpus).collect()
     assert Counter((r.doc_id, r.n_bytes, bytes(r.kept)) for r in got) == want
     assert all(r.n_bytes - len(r.kept) == sum(s.stop - s.start for s in r.removed) for r in got)
     assert passages.repeated_passages(nothing).count() == 0
 
 
+def test_passages_in_very_many_texts(spark, tmp_path, monkeypatch):
+    """Texts that share 60 bytes amid their own: right results, and no merge takes all of them."""
+    rng = random.Random(6)
+    draw = lambda n: "".join(rng.choice("abcdefghijklmnopqrstuvwxyz ") for _ in range(n))
+    common, sizes = draw(60), tmp_path / "sizes"
+    rows = [(i, (draw(40) + common + draw(40)).encode()) for i in range(3000)] + [(5000 + i, common.encode()) for i in range(3)]
+
+    def noted(shards, depth):
+        with sizes.open("a") as out:
+            out.write(f"{sum(s.strings for s in shards)}\n")
+        return merge(shards, depth)
+
+    monkeypatch.setattr(passages, "merge", noted)
+    monkeypatch.setattr(passages, "_MERGE_BYTES", 1 << 15)
+    cloudpickle.register_pickle_by_value(passages)
+    try:
+        got = passages.repeated_passages(spark.createDataFrame([(i, t.decode()) for i, t in rows], "doc_id long, text string").repartition(4)).collect()
+    finally:
+        cloudpickle.unregister_pickle_by_value(passages)
+    assert Counter((r.doc_id, r.n_bytes, bytes(r.kept)) for r in got) == _without_repeats(rows)
+    assert 0 < max(map(int, sizes.read_text().split())) < 1000
+
+
 def test_merged_transforms_show_common_prefixes():
     rng = random.Random(3)
     for depth in (1, 3, 6):
