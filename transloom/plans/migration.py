@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from transloom.operators import extract, graphs, migrate, nodes
+from transloom.operators import extract, graphs, migrate, nodes, waves
 from transloom.plans.code import manifest_packages, source_texts
 from transloom.plans.mappings import resolved_mappings
 from transloom.session import new_run_dir
@@ -120,3 +120,16 @@ def dependency_graph_components(spark: SparkSession, base: str) -> DataFrame:
     texts = source_texts(spark, base)
     py_files = texts.filter(F.col("language") == "python").select(*KEY)
     return graphs.import_components(map_stdlib(spark, base), py_files)
+
+
+def file_imports(spark: SparkSession, base: str) -> tuple[DataFrame, DataFrame]:
+    """Python files (``repo, path``), and which of them import which (``repo, src, dst``)."""
+    found = _written_nodes(spark, python_nodes(spark, base))
+    stdlib = migrate.map_stdlib(nodes.tree_nodes(found), resolved_mappings(spark, base))
+    files = found.filter(F.col("node_id") == 0).select(*KEY)
+    return files, write_table(graphs.import_edges(stdlib, files), f"{new_run_dir(spark, 'imports')}/edges")
+
+
+def migration_waves(spark: SparkSession, base: str) -> DataFrame:
+    """The order in which each repository's Python files can be migrated, after the files that they import."""
+    return waves.migration_waves(*file_imports(spark, base))
