@@ -7,7 +7,8 @@ its parent, ``last_id`` its last descendant (so a subtree is the id range
 
 The tree descends only into module, class and function bodies; every other
 statement is a leaf. Classes list their decorators before their body and
-functions their ordinary positional parameters before theirs. A file that does
+functions their ordinary positional parameters before theirs. ``params`` repeats a
+function's parameters, and lists a class's annotated fields. A file that does
 not parse yields a single module row carrying the error, so one bad file never
 fails a task.
 
@@ -153,8 +154,11 @@ def _describe(source: str, node) -> tuple[dict, list]:
     if kind == "class":
         bases = [b for b in (_dotted(x) for x in node.bases) if b is not None]
         decorators = [("decorator", d) for d in node.decorator_list]
-        return (_record("class", node.name, ast.get_docstring(node, clean=True), line=line, bases=bases),
-                decorators + list(node.body))
+        row = _record("class", node.name, ast.get_docstring(node, clean=True), line=line, bases=bases)
+        # Plain names with an annotation are the class's fields; the last annotation of a name counts.
+        fields = {n.target.id: squeeze(_segment(source, n.annotation)) for n in node.body if isinstance(n, ast.AnnAssign) and n.simple}
+        row["params"] = [{"name": name, "type_name": annotation} for name, annotation in fields.items()]
+        return row, decorators + list(node.body)
     if kind == "function":
         params = [("parameter", a) for a in node.args.args]
         row = _record("function", node.name, ast.get_docstring(node, clean=True),

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from transloom.operators import codegen, nodes, reports, typeforms
+from transloom.operators import codegen, nodes, reports, typeterms
 from transloom.plans import quality, whatif
 from transloom.plans.code import source_texts
 from transloom.plans.mappings import resolved_mappings
@@ -73,7 +73,11 @@ def write_source_tree(spark: SparkSession, base: str, target: str = "rust", root
 
 
 def map_generic_types(spark: SparkSession, base: str) -> DataFrame:
-    return typeforms.map_generic_types(_python_tree(spark, base), resolved_mappings(spark, base))
+    return typeterms.map_generic_types(_python_tree(spark, base), resolved_mappings(spark, base))
+
+
+def class_fields(spark: SparkSession, base: str) -> DataFrame:
+    return typeterms.class_fields(_python_tree(spark, base), resolved_mappings(spark, base))
 
 
 def report_text(spark: SparkSession, base: str) -> DataFrame:
