@@ -42,6 +42,8 @@ CASES = [
     ("whatif", "final_state", "whatif_sql", "FINAL_STATE"),
     ("whatif", "state_trajectory", "whatif_sql", "STATE_TRAJECTORY"),
     ("whatif", "scorecard", "whatif_sql", "SCORECARD"),
+    ("whatif", "drop_one_action", "whatif_sql", "DROP_ONE_ACTION"),
+    ("quality", "run_regressions", "quality_sql", "RUN_REGRESSIONS"),
     ("whatif", "scenario_spread", "whatif_sql", "SCENARIO_SPREAD"),
     ("whatif", "match_keywords", "whatif_sql", "MATCH_KEYWORDS"),
     ("mappings", "resolved_mappings", "mappings_sql", "EFFECTIVE_MAPPINGS"),

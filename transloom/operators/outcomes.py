@@ -144,3 +144,30 @@ def flaky_test_trend(results: DataFrame) -> DataFrame:
     agg = per_case.groupBy("repo", "week").agg(
         F.count(F.lit(1)).alias("cases"), F.count_if(F.col("any_pass") & F.col("any_fail")).alias("flaky_cases"))
     return agg.withColumn("flaky_share", F.col("flaky_cases").cast("double") / F.col("cases").cast("double"))
+
+
+def compared_cases(outcomes: DataFrame, results: DataFrame) -> DataFrame:
+    """Every case of every run with the nearest earlier run that has it.
+
+    ``repo, run_id, path, case_name, passed, before_run, before_passed``; the last two are null where no earlier run has
+    the case. A case passes if all its results in the run do. Runs of a repository are in the order of their first
+    report, so late or repeated reports of a case don't move its run.
+    """
+    runs = outcomes.groupBy("repo", "run_id").agg(F.min("finished_at").alias("began"))
+    cases = (results.groupBy("repo", "run_id", "path", "case_name").agg(F.bool_and(F.coalesce("passed", F.lit(False))).alias("passed"))
+             .join(runs, ["repo", "run_id"]))
+    earlier = F.lag(F.struct("run_id", "passed")).over(Window.partitionBy("repo", "path", "case_name").orderBy("began", "run_id"))
+    return (cases.withColumn("before", earlier)
+            .select("repo", "run_id", "path", "case_name", "passed", F.col("before.run_id").alias("before_run"), F.col("before.passed").alias("before_passed")))
+
+
+def broken_cases(compared: DataFrame) -> DataFrame:
+    """Cases that passed when they last ran and don't now: ``repo, run_id, path, case_name, last_passed_run``."""
+    return compared.where("before_passed and not passed").select("repo", "run_id", "path", "case_name", F.col("before_run").alias("last_passed_run"))
+
+
+def run_regressions(compared: DataFrame) -> DataFrame:
+    """Per run: its cases, those that fail, those never run before, and those broken or fixed since they last ran."""
+    return compared.groupBy("repo", "run_id").agg(
+        F.count(F.lit(1)).alias("cases"), F.count_if(~F.col("passed")).alias("failed"), F.count_if(F.col("before_run").isNull()).alias("new_cases"),
+        F.count_if(F.col("before_passed") & ~F.col("passed")).alias("broken"), F.count_if(~F.col("before_passed") & F.col("passed")).alias("fixed"))

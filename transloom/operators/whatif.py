@@ -13,33 +13,55 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.window import WindowSpec
 
 from transloom.functions.text import strip_ws
 from transloom.operators.lookups import bounded, lookup_value
 
 RUN = ["scenario", "run_id"]
 # Exact decimal types: doubles convert through their shortest decimal text, so 0.37
-# counts as 0.37 and sums do not depend on order. Factors of a product use FACTOR,
-# so the product keeps all its digits within Spark's 38; sums and values use EXACT.
+# counts as 0.37 and sums do not depend on order. Factors of a product use FACTOR, so the
+# product keeps all its digits within Spark's 38. Numbers that a type can't hold exactly,
+# such as 1/3 or 1e-20, are computed as the doubles that they are.
 FACTOR = "decimal(20,8)"
-EXACT = "decimal(30,12)"
-VALUE = "decimal(26,12)"
+EXACT = "decimal(38,16)"
 
 
-def exact(col) -> Column:
-    return (F.col(col) if isinstance(col, str) else col).cast(EXACT)
+def _exact(number: Column, kind: str) -> Column:
+    """``number`` as a decimal, null where that would change its value."""
+    decimal = number.try_cast(kind)
+    return F.when(decimal.cast("double") == number, decimal)
 
 
-def factor(col) -> Column:
-    return (F.col(col) if isinstance(col, str) else col).cast(FACTOR)
+def product(a: str | Column, b: str | Column) -> Column:
+    """``a * b`` as a double, exact in decimals where both fit."""
+    x, y = (F.col(v).cast("double") if isinstance(v, str) else v for v in (a, b))
+    return F.coalesce((_exact(x, FACTOR) * _exact(y, FACTOR)).cast("double"), x * y)
 
 
-def product(a: str, b: str) -> Column:
-    """``a * b`` as a double: exact in decimals where both fit ``FACTOR``, else the product of the doubles."""
-    x, y = F.col(a).cast("double"), F.col(b).cast("double")
-    p, q = x.try_cast(FACTOR), y.try_cast(FACTOR)
-    fits = F.coalesce((p.cast("double") == x) & (q.cast("double") == y), F.lit(False))
-    return F.when(fits, (p * q).cast("double")).otherwise(x * y)
+def plus(x: Column, y: Column) -> Column:
+    """``x + y`` as a double, exact in decimals where both fit."""
+    return F.coalesce(F.try_add(_exact(x, EXACT), _exact(y, EXACT)).cast("double"), x + y)
+
+
+def total(column: str, over: WindowSpec | None = None) -> Column:
+    """Sum of a double column as a double, exact in decimals where all its values fit."""
+    number = F.col(column).cast("double")
+    decimal = _exact(number, EXACT)
+    all_fit, exactly, plainly = F.bool_and(decimal.isNotNull() | number.isNull()), F.try_sum(decimal), F.sum(number)
+    if over is not None:
+        all_fit, exactly, plainly = all_fit.over(over), exactly.over(over), plainly.over(over)
+    return F.coalesce(F.when(all_fit, exactly.cast("double")), plainly)
+
+
+def ratio(x: Column, n: Column) -> Column:
+    """``x`` divided by a count, as the double nearest to the decimal quotient where ``x`` fits."""
+    return F.coalesce((_exact(x, EXACT) / n.cast("decimal(16,0)")).cast("double"), x / n)
+
+
+def mean(column: str) -> Column:
+    """Mean of a double column as a double."""
+    return ratio(total(column), F.count(column))
 
 
 CLEAN_COLUMNS = ["entry_id", "scenario", "run_id", "step", "action", "intensity", "logged_at", "known"]
@@ -110,11 +132,10 @@ def final_state(clean: DataFrame, deltas: DataFrame, world: DataFrame, effects:
     one small row per pair rather than the log itself.
     """
     runs = clean.select(*RUN).distinct()
-    sums = deltas.groupBy(*RUN, "variable").agg(F.sum(exact("delta")).alias("total"))
+    sums = deltas.groupBy(*RUN, "variable").agg(total("delta").alias("total"))
     dense = _dense(runs, variables(world, deltas), proof=[world, effects])
-    value = exact("initial_value") + F.coalesce("total", F.lit(0).cast(EXACT))
-    return (dense.join(sums, [*RUN, "variable"], "left")
-            .select(*RUN, "variable", value.cast("double").alias("value")))
+    value = plus(F.col("initial_value"), F.coalesce("total", F.lit(0.0)))
+    return dense.join(sums, [*RUN, "variable"], "left").select(*RUN, "variable", value.alias("value"))
 
 
 def state_trajectory(clean: DataFrame, deltas: DataFrame, world: DataFrame,
@@ -127,48 +148,62 @@ def state_trajectory(clean: DataFrame, deltas: DataFrame, world: DataFrame,
     steps = (clean.select(*RUN, "step").distinct()
              .unionByName(clean.select(*RUN).distinct().withColumn("step", F.lit(0).cast("long")))
              .distinct())
-    per_step = deltas.groupBy(*RUN, "variable", "step").agg(F.sum(exact("delta")).alias("d"))
+    per_step = deltas.groupBy(*RUN, "variable", "step").agg(total("delta").alias("d"))
     runs_vars = _dense(clean.select(*RUN).distinct(), variables(world, deltas), proof=[world, effects])
     dense = runs_vars.join(steps, RUN, "inner")
     d = dense.join(per_step, [*RUN, "variable", "step"], "left")
     w = Window.partitionBy(*RUN, "variable").orderBy("step")
-    after = exact("initial_value") + F.sum(F.coalesce("d", F.lit(0).cast(EXACT))).over(
-        w.rowsBetween(Window.unboundedPreceding, 0))
-    d = d.withColumn("value_after", after.cast("double"))
+    d = d.withColumn("d", F.coalesce("d", F.lit(0.0)))
+    after = plus(F.col("initial_value"), total("d", w.rowsBetween(Window.unboundedPreceding, 0)))
+    d = d.withColumn("value_after", after)
     d = d.withColumn("value_before", F.coalesce(F.lag("value_after").over(w), F.col("value_after")))
     return d.select(*RUN, "step", "variable", "value_before", "value_after")
 
 
-def scorecard(state: DataFrame, metrics: DataFrame, exact_scores: bool = False) -> DataFrame:
+def scorecard(state: DataFrame, metrics: DataFrame) -> DataFrame:
     """Metric scores of every run, clamped below where a bound is set, plus their mean.
 
     Each run is paired with every metric (a bounded lookup); a run lacking the
-    metric's variable uses the metric's default value. Scores are computed in
-    exact decimals; ``exact_scores`` keeps them so for averaging.
+    metric's variable uses the metric's default value.
     """
     runs = state.select(*RUN).distinct()
     m = metrics.select("metric", "variable", "intercept", "slope", "lower_bound", "default_value")
     m_list = lookup_value(m.agg(F.collect_list(F.struct(*m.columns)).alias("ms")), "ms", [metrics])
     pairs = runs.select(*RUN, F.explode(m_list).alias("m")).select(*RUN, "m.*")
     x = pairs.join(state, [*RUN, "variable"], "left")
-    xv = F.coalesce(F.col("value"), F.col("default_value")).cast(VALUE)
-    raw = factor("intercept") + factor("slope") * xv
-    score = F.when(F.col("lower_bound").isNotNull() & (raw < factor("lower_bound")),
-                   factor("lower_bound")).otherwise(raw)
-    scores = x.select(*RUN, "metric", score.alias("score"))
-    overall = scores.groupBy(*RUN).agg(F.avg("score").alias("score")).withColumn("metric", F.lit("overall"))
-    out = scores.unionByName(overall)
-    return out if exact_scores else out.withColumn("score", F.col("score").cast("double"))
+    raw = plus(F.col("intercept"), product(F.col("slope"), F.coalesce("value", "default_value")))
+    # greatest() skips a missing bound.
+    scores = x.select(*RUN, "metric", F.greatest(raw, "lower_bound").alias("score"))
+    overall = scores.groupBy(*RUN).agg(mean("score").alias("score")).withColumn("metric", F.lit("overall"))
+    return scores.unionByName(overall)
+
+
+def drop_one_action(clean: DataFrame, deltas: DataFrame, state: DataFrame, metrics: DataFrame) -> DataFrame:
+    """Mean overall score of every scenario with and without each of its actions.
+
+    An action's share in a run is taken off the run's final state, so the log is summed once however many actions there
+    are. Only runs that use an action are scored again; the others keep their score, and all runs of the scenario count.
+    """
+    overall = scorecard(state, metrics).where("metric = 'overall'").select(*RUN, "score")
+    means = overall.groupBy("scenario").agg(F.count(F.lit(1)).alias("runs"), total("score").alias("sum"))
+    uses = clean.select(*RUN, "action").distinct()
+    share = deltas.groupBy(*RUN, "action", "variable").agg(total("delta").alias("share"))
+    without = (uses.join(state, RUN).join(share, [*RUN, "action", "variable"], "left")
+               .select("scenario", F.struct("run_id", "action").alias("run_id"), "variable", plus(F.col("value"), -F.coalesce("share", F.lit(0.0))).alias("value")))
+    again = (scorecard(without, metrics).where("metric = 'overall'").select("scenario", "run_id.run_id", "run_id.action", F.col("score").alias("less"))
+             .join(overall, RUN).withColumn("change", plus(F.col("less"), -F.col("score"))))
+    per_action = again.groupBy("scenario", "action").agg(F.count(F.lit(1)).alias("runs_using"), total("change").alias("change"))
+    return per_action.join(means, "scenario").select("scenario", "action", "runs", "runs_using", ratio(F.col("sum"), F.col("runs")).alias("score"),
+                                                     ratio(plus(F.col("sum"), F.col("change")), F.col("runs")).alias("score_without"))
 
 
 def mean_scores(scores: DataFrame) -> DataFrame:
     """Mean score per scenario and metric over its runs, rounded to two places.
 
-    The mean is taken over exact decimal scores and rounded half away from zero
-    on its exact decimal value (Spark rounds decimals half up).
+    The mean is rounded half away from zero on its shortest decimal text.
     """
     return scores.groupBy("scenario", "metric").agg(
-        F.round(F.avg(exact("score")), 2).cast("double").alias("mean_score"), F.count(F.lit(1)).alias("runs"))
+        F.round(mean("score"), 2).alias("mean_score"), F.count(F.lit(1)).alias("runs"))
 
 
 def rank_scenarios(means: DataFrame) -> DataFrame:

@@ -78,3 +78,11 @@ def repo_speedup_summary(spark: SparkSession, base: str) -> DataFrame:
 def flaky_test_trend(spark: SparkSession, base: str) -> DataFrame:
     """Weekly flaky-case share per repository, to see whether a migration stabilises its tests."""
     return outcomes.flaky_test_trend(deduped_results(spark, base))
+
+
+def run_regressions(spark: SparkSession, base: str, out_dir: str | None = None) -> DataFrame:
+    """What each test run broke or fixed. The broken cases are written to ``<out_dir>/broken``, by default a new shared folder."""
+    out, t = out_dir or new_run_dir(spark, "regressions"), _tables(spark, base)
+    compared = write_table(outcomes.compared_cases(t.test_outcomes, deduped_results(spark, base)), f"{out}/compared")
+    write_table(outcomes.broken_cases(compared), f"{out}/broken")
+    return outcomes.run_regressions(compared)

@@ -80,3 +80,19 @@ c AS (SELECT repo, date_trunc('week', finished_at AT TIME ZONE 'UTC') AS week, p
 SELECT repo, week, count(*) AS cases, count(*) FILTER (WHERE any_pass AND any_fail) AS flaky_cases,
        (count(*) FILTER (WHERE any_pass AND any_fail))::DOUBLE / count(*) AS flaky_share
 FROM c GROUP BY ALL"""
+
+RUN_REGRESSIONS = """
+WITH latest AS (
+  SELECT * FROM test_outcomes QUALIFY row_number() OVER (PARTITION BY run_id, repo, path, case_no ORDER BY finished_at DESC, result_id DESC) = 1
+),
+cases AS (SELECT repo, run_id, path, case_name, bool_and(coalesce(passed, false)) AS ok FROM latest GROUP BY ALL),
+runs AS (SELECT repo, run_id, row_number() OVER (PARTITION BY repo ORDER BY min(finished_at), run_id) AS pos FROM test_outcomes GROUP BY repo, run_id),
+placed AS (SELECT c.*, r.pos FROM cases c JOIN runs r USING (repo, run_id)),
+compared AS (
+  SELECT now.repo, now.run_id, now.ok, max_by(e.ok, e.pos) AS was
+  FROM placed now LEFT JOIN placed e ON e.repo = now.repo AND e.path = now.path AND e.case_name = now.case_name AND e.pos < now.pos
+  GROUP BY now.repo, now.run_id, now.path, now.case_name, now.ok
+)
+SELECT repo, run_id, count(*) AS cases, count(*) FILTER (WHERE NOT ok) AS failed, count(*) FILTER (WHERE was IS NULL) AS new_cases,
+       count(*) FILTER (WHERE was AND NOT ok) AS broken, count(*) FILTER (WHERE NOT was AND ok) AS fixed
+FROM compared GROUP BY ALL"""

@@ -55,8 +55,16 @@ def scorecard(spark: SparkSession, base: str) -> DataFrame:
 
 
 def mean_scores(spark: SparkSession, base: str) -> DataFrame:
-    exact = whatif.scorecard(final_state(spark, base), _t(spark, base).metric_defs, exact_scores=True)
-    return whatif.mean_scores(exact)
+    return whatif.mean_scores(scorecard(spark, base))
+
+
+def drop_one_action(spark: SparkSession, base: str) -> DataFrame:
+    """How every scenario would score without each of its actions."""
+    t, run = _t(spark, base), new_run_dir(spark, "drop_one_action")
+    clean = write_table(clean_log(spark, base), f"{run}/clean")  # read several times, cleaned once
+    deltas = whatif.action_deltas(clean, t.action_effects)
+    state = write_table(whatif.final_state(clean, deltas, t.world_variables, t.action_effects), f"{run}/state")
+    return whatif.drop_one_action(clean, deltas, state, t.metric_defs)
 
 
 def rank_scenarios(spark: SparkSession, base: str) -> DataFrame:

@@ -74,6 +74,25 @@ SELECT scenario, metric, count(*) AS runs, min(score) AS min_score, max(score) A
        CASE WHEN count(*) > 1 THEN stddev_samp(score) END AS stddev
 FROM scores GROUP BY ALL"""
 
+DROP_ONE_ACTION = f"""WITH {CLEAN_CTE},
+taken AS (SELECT DISTINCT scenario, action FROM clean),
+left_out AS (
+  SELECT f.scenario, f.run_id, t.action, f.variable,
+         f.value - coalesce((SELECT sum(d.delta) FROM deltas d WHERE d.scenario = f.scenario AND d.run_id = f.run_id
+                             AND d.variable = f.variable AND d.action = t.action), 0.0) AS value
+  FROM final f JOIN taken t USING (scenario)
+),
+again AS (
+  SELECT t.scenario, r.run_id, t.action, avg(greatest(m.intercept + m.slope * coalesce(l.value, m.default_value), m.lower_bound)) AS score
+  FROM taken t JOIN runs r USING (scenario) CROSS JOIN metric_defs m
+  LEFT JOIN left_out l ON l.scenario = t.scenario AND l.run_id = r.run_id AND l.action = t.action AND l.variable = m.variable
+  GROUP BY ALL
+),
+used AS (SELECT scenario, action, count(DISTINCT run_id) AS runs_using FROM clean GROUP BY ALL)
+SELECT a.scenario, a.action, count(*) AS runs, any_value(u.runs_using) AS runs_using, avg(s.score) AS score, avg(a.score) AS score_without
+FROM again a JOIN used u USING (scenario, action)
+JOIN scores s ON s.scenario = a.scenario AND s.run_id = a.run_id AND s.metric = 'overall' GROUP BY ALL"""
+
 MATCH_KEYWORDS = """
 WITH kw AS (SELECT action, priority, unnest(string_split(action, '_')) AS k FROM action_catalogue),
 hits AS (SELECT q.question_id, arg_min(kw.action, (kw.priority, encode(kw.action))) AS action

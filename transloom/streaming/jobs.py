@@ -265,7 +265,7 @@ def read_test_summary(spark: SparkSession, root: str) -> DataFrame:
 
 SUM_SCHEMA = T.StructType([
     T.StructField("scenario", T.StringType()), T.StructField("run_id", T.LongType()),
-    T.StructField("variable", T.StringType()), T.StructField("total", T.DecimalType(30, 12))])
+    T.StructField("variable", T.StringType()), T.StructField("total", T.DoubleType())])
 
 
 def final_state_stream(spark: SparkSession, log_folder: str, effects: DataFrame, world: DataFrame, root: str,
@@ -285,15 +285,14 @@ def final_state_stream(spark: SparkSession, log_folder: str, effects: DataFrame,
                              F.coalesce("intensity", F.lit(1.0)).alias("intensity"))
         deltas = clean.join(eff, "action", "inner").select(
             "scenario", "run_id", "variable",
-            whatif.product("unit_delta", "intensity").cast(whatif.EXACT).alias("delta"))
+            whatif.product("unit_delta", "intensity").alias("delta"))
         marks = clean.select("scenario", "run_id", F.lit(None).cast("string").alias("variable"),
-                             F.lit(0).cast(whatif.EXACT).alias("delta"))
-        b = deltas.unionByName(marks).groupBy("scenario", "run_id", "variable").agg(F.sum("delta").alias("d"))
+                             F.lit(0.0).alias("delta"))
+        b = deltas.unionByName(marks).groupBy("scenario", "run_id", "variable").agg(whatif.total("delta").alias("d"))
         prev = sums.rows(before=batch_id)
         cond = [b.scenario == prev.scenario, b.run_id == prev.run_id, b.variable.eqNullSafe(prev.variable)]
         upd = b.join(prev, cond, "left").select(b.scenario, b.run_id, b.variable,
-                                               (F.coalesce(prev.total, F.lit(0).cast(whatif.EXACT)) + b.d)
-                                               .cast(whatif.EXACT).alias("total"),
+                                               whatif.plus(F.coalesce(prev.total, F.lit(0.0)), b.d).alias("total"),
                                                F.lit(False).alias("deleted"))
         sums.write(upd, batch_id)
 
@@ -309,6 +308,6 @@ def read_final_state(spark: SparkSession, root: str, world: DataFrame, effects:
     vars_df = whatif.variables(world, changed.select("variable"))
     dense = whatif._dense(runs, vars_df, proof=[world, effects])
     s = sums.filter(F.col("variable").isNotNull())
-    value = whatif.exact("initial_value") + F.coalesce("total", F.lit(0).cast(whatif.EXACT))
+    value = whatif.plus(F.col("initial_value"), F.coalesce("total", F.lit(0.0)))
     return (dense.join(s, ["scenario", "run_id", "variable"], "left")
-            .select("scenario", "run_id", "variable", value.cast("double").alias("value")))
+            .select("scenario", "run_id", "variable", value.alias("value")))

@@ -52,6 +52,10 @@ class VersionedTable:
     def _snapshots(self) -> str:
         return f"{self.root}/snapshots"
 
+    def is_new(self) -> bool:
+        """Whether nothing has been written yet."""
+        return not _exists(self.spark, self._batches)
+
     def _snapshot_ids(self) -> list[int]:
         """Ids of complete snapshots (listing a handful of folder names on the driver)."""
         if not _exists(self.spark, self._snapshots):
