@@ -39,34 +39,33 @@ def python_classes(texts: DataFrame) -> DataFrame:
     return py.mapInArrow(pyparse.classes_of_batches, pyparse.CLASS_DDL)
 
 
-def python_parse_errors(texts: DataFrame) -> DataFrame:
-    """``repo, path, error`` of every Python file (error null when it parses)."""
-    py = texts.filter(F.col("language") == "python").select(*KEY, "text")
-    return py.mapInArrow(pyparse.status_of_batches, pyparse.STATUS_DDL)
-
-
 def tree_nodes(nodes: DataFrame) -> DataFrame:
     """Node rows of files that parsed: a file that fails has only its error row."""
     return nodes.filter(F.col("error").isNull())
 
 
-def parse_status(texts: DataFrame, py_errors: DataFrame) -> DataFrame:
-    """Status and error of every source file.
+def _with_status(files: DataFrame) -> DataFrame:
+    """``repo, path, language, status, error`` of files whose ``error`` is that of their parser or extractor."""
+    lang = F.col("language")
+    status = (F.when(lang == "python", F.when(F.col("error").isNull(), "ok").otherwise("parse_error"))
+              .when(lang.isin(*PARSED_LANGUAGES), "ok").otherwise("unsupported"))
+    return files.select(*KEY, "language", status.alias("status"), "error")
+
+
+def _no_extractor() -> Column:
+    """The error of files in languages without a node extractor."""
+    return F.when(~F.col("language").isin(*PARSED_LANGUAGES), F.concat(F.lit("no syntax extractor for language "), F.col("language")))
+
+
+def parse_status(texts: DataFrame) -> DataFrame:
+    """Status and error of every source file, from one pass over them.
 
-    Python files are 'ok' or 'parse_error' by ``py_errors`` (``repo, path,
-    error``, such as ``python_parse_errors`` or the module rows of the node
-    table); Java, Go and Rust are 'ok'; other languages are 'unsupported'.
+    Python files are 'ok' or 'parse_error'; Java, Go and Rust are 'ok'; other languages are 'unsupported'. Only the text
+    of Python files crosses into Python.
     """
-    modules = py_errors.select(*KEY, F.col("error").alias("py_error"))
-    t = texts.select(*KEY, "language").join(modules, KEY, "left")
-    status = (F.when(F.col("language") == "python",
-                     F.when(F.col("py_error").isNull(), F.lit("ok")).otherwise(F.lit("parse_error")))
-              .when(F.col("language").isin(*PARSED_LANGUAGES), F.lit("ok"))
-              .otherwise(F.lit("unsupported")))
-    error = (F.when(F.col("language") == "python", F.col("py_error"))
-             .when(~F.col("language").isin(*PARSED_LANGUAGES),
-                   F.concat(F.lit("no syntax extractor for language "), F.col("language"))))
-    return t.select(*KEY, "language", status.alias("status"), error.alias("error"))
+    python_text = F.when(F.col("language") == "python", F.col("text")).alias("text")
+    parsed = texts.select(*KEY, "language", python_text).mapInArrow(pyparse.status_of_batches, pyparse.STATUS_DDL)
+    return _with_status(parsed.withColumn("error", F.coalesce("error", _no_extractor())))
 
 
 _EXTRA_NULLS = [("docstring", "string"), ("type_name", "string"), ("value", "string"),
@@ -117,9 +116,8 @@ def light_nodes(texts: DataFrame) -> DataFrame:
             .when(lang == "rust", _flat_nodes(extract.RUST_NODES))
             .when(lang == "java", _java_tree())
             .otherwise(F.array(_node(0, None, 0, 0, 0, "module", None))))
-    error = F.when(~lang.isin(*PARSED_LANGUAGES), F.concat(F.lit("no syntax extractor for language "), lang))
     rows = (texts.filter(lang != "python")
-            .select(*KEY, "language", error.alias("error"), F.explode(tree).alias("n")))
+            .select(*KEY, "language", _no_extractor().alias("error"), F.explode(tree).alias("n")))
     return rows.select(*KEY, "language", "n.*", F.when(F.col("n.node_id") == 0, F.col("error")).alias("error"),
                        F.lit(0).alias("line"),
                        *[F.lit(None).cast(t).alias(c) for c, t in _EXTRA_NULLS if c not in ("parent_kind", "parent_name")])
@@ -139,12 +137,7 @@ def corpus_nodes(texts: DataFrame) -> DataFrame:
 
 def file_status(corpus: DataFrame) -> DataFrame:
     """``repo, path, language, status, error`` of every file from its module row."""
-    m = corpus.filter(F.col("node_id") == 0)
-    status = (F.when(F.col("language") == "python",
-                     F.when(F.col("error").isNull(), F.lit("ok")).otherwise(F.lit("parse_error")))
-              .when(F.col("language").isin(*PARSED_LANGUAGES), F.lit("ok"))
-              .otherwise(F.lit("unsupported")))
-    return m.select(*KEY, "language", status.alias("status"), "error")
+    return _with_status(corpus.filter(F.col("node_id") == 0))
 
 
 def find_nodes(nodes: DataFrame, kind: str, roots: DataFrame | None = None) -> DataFrame:

@@ -250,17 +250,16 @@ def file_classes(source: str) -> list[dict]:
     return out
 
 
-STATUS_ARROW_SCHEMA = pa.schema([("repo", pa.string()), ("path", pa.string()), ("error", pa.string())])
-STATUS_DDL = "repo string, path string, error string"
+STATUS_DDL = "repo string, path string, language string, error string"
 
 
-def file_status(source: str) -> list[dict]:
-    """One row: the parse error of the file, or None when it parses."""
+def parse_error(source: str) -> str | None:
+    """Why the text is no Python, or None if it is."""
     try:
         ast.parse(source)
     except Exception as exc:  # any failure to parse is the file's error
-        return [{"error": f"{type(exc).__name__}: {exc}"}]
-    return [{"error": None}]
+        return _storable(f"{type(exc).__name__}: {exc}")
+    return None
 
 
 def _storable(value):
@@ -306,8 +305,11 @@ def nodes_of_batches(batches):
 
 
 def status_of_batches(batches):
-    """``mapInArrow`` body: ``repo, path, text`` batches to one parse-status row per file."""
-    yield from _emit(batches, file_status, STATUS_ARROW_SCHEMA, lambda error: [{"error": error}])
+    """``mapInArrow`` body: a row per file of ``repo, path, language, text``, with the parse error of Python files."""
+    for batch in batches:
+        files = zip(batch.column("language").to_pylist(), batch.column("text").to_pylist())
+        errors = [parse_error(text or "") if language == "python" else None for language, text in files]
+        yield pa.RecordBatch.from_arrays([*batch.columns[:3], pa.array(errors, pa.string())], ["repo", "path", "language", "error"])
 
 
 def classes_of_batches(batches):
@@ -354,27 +356,19 @@ def flatten_document(doc: str):
     return out
 
 
+_DOCUMENT_SCHEMA = pa.schema([NODE_ARROW_SCHEMA.field(n) for n in (
+    "repo", "path", "node_id", "parent_id", "last_id", "ordinal", "depth", "kind", "name", "docstring", "type_name", "value",
+    "import_names", "line", "is_async", "bases", "level", "error")])
+
+
 def documents_to_rows(batches):
-    arrow_schema = pa.schema([
-        ("repo", pa.string()), ("path", pa.string()), ("node_id", pa.int32()), ("parent_id", pa.int32()),
-        ("last_id", pa.int32()), ("ordinal", pa.int32()), ("depth", pa.int32()), ("kind", pa.string()),
-        ("name", pa.string()), ("docstring", pa.string()), ("type_name", pa.string()), ("value", pa.string()),
-        ("import_names", pa.list_(pa.string())), ("line", pa.int32()), ("is_async", pa.bool_()),
-        ("bases", pa.list_(pa.string())), ("level", pa.int32()), ("error", pa.string())])
-    names = arrow_schema.names
+    """``mapInArrow`` body: the nodes of ``repo, path, document``. A document that can't be read, or holds values of other types, is one error row."""
     for batch in batches:
-        cols = {n: [] for n in names}
-        for repo, path, doc in zip(batch.column("repo").to_pylist(), batch.column("path").to_pylist(),
-                                   batch.column("document").to_pylist()):
+        found = []
+        for repo, path, doc in zip(*(batch.column(c).to_pylist() for c in ("repo", "path", "document"))):
+            named = lambda rows: pa.RecordBatch.from_pylist([_storable({**row, "repo": repo, "path": path}) for row in rows], _DOCUMENT_SCHEMA)
             try:
-                rows = flatten_document(doc)
-            except Exception as exc:  # a broken document becomes one error row
-                rows = [{"kind": "module", "node_id": 0, "parent_id": None, "last_id": 0, "ordinal": 0,
-                         "depth": 0, "error": f"{type(exc).__name__}: {exc}"}]
-            for row in rows:
-                row["repo"], row["path"] = repo, path
-                for n in names:
-                    cols[n].append(row.get(n))
-        yield pa.RecordBatch.from_pydict(cols, schema=arrow_schema)
-
-
+                found.append(named(flatten_document(doc)))
+            except Exception as exc:  # a broken document is its own row, never the job's failure
+                found.append(named(_error_row(f"{type(exc).__name__}: {exc}")))
+        yield from pa.Table.from_batches(found, _DOCUMENT_SCHEMA).combine_chunks().to_batches()

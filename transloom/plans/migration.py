@@ -50,8 +50,7 @@ def find_nodes(spark: SparkSession, base: str, kind: str = "function",
 
 
 def parse_status(spark: SparkSession, base: str) -> DataFrame:
-    texts = source_texts(spark, base)
-    return nodes.parse_status(texts, nodes.python_parse_errors(texts))
+    return nodes.parse_status(source_texts(spark, base))
 
 
 def nodes_to_json(spark: SparkSession, base: str) -> DataFrame:
