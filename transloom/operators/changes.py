@@ -228,21 +228,17 @@ def late_arrivals(feed: DataFrame, threshold_s: float = 86400.0) -> DataFrame:
         F.count_if(late & (F.col("min_later_ingest") < F.col("ingested_at"))).alias("superseded_late"))
 
 
-def language_trend(feed: DataFrame) -> DataFrame:
-    """Live source files and bytes per language at the end of every month.
-
-    A version becomes visible at the end of the month in which both its commit
-    and its delivery have happened. Per path, a running maximum of the version
-    ranking over visibility months gives the top version at each month end; each
-    stretch during which an upsert is on top adds +1 file (and its bytes) at its
-    first month and -1 after its last. Summing those changes per language and
-    month and taking a running total gives the counts, so paths are never
-    expanded over months. Only the per-language totals are laid out month by month.
+def live_spans(feed: DataFrame) -> DataFrame:
+    """Stretches of months at whose end a source file is live with the same content.
+
+    ``repo, path, language, month, end, size, content_sha``: from ``month`` up to, but not including, ``end`` (null: to
+    the last month). A version becomes visible at the end of the month in which both its commit and its delivery
+    have happened. Per path, a running maximum of the version ranking over those months gives the top version at
+    each month end.
     """
     v = valid_versions(feed)
     v = v.withColumn("language", language_of(F.col("path"))).filter(
         F.col("language").isNotNull() & ~in_skipped_dir(F.col("path")))
-    hi = feed.agg(month_start_utc(F.max("ingested_at"))).scalar()
     d = (v.select(*KEY, "vkey", "language", F.octet_length("content").alias("size"), "is_delete",
                   rank_struct().alias("rk"),
                   month_start_utc(F.greatest("committed_at", "ingested_at")).alias("month"))
@@ -255,27 +251,46 @@ def language_trend(feed: DataFrame) -> DataFrame:
     per_month = per_month.withColumn("prev_top", F.lag("top").over(by_path))
     changed = per_month.filter(F.col("prev_top").isNull() | (F.col("prev_top") != F.col("top")))
     changed = changed.select(*KEY, "language", "month", F.col("top.is_delete").alias("is_delete"),
-                             F.col("top.size").alias("size"))
-    spans = changed.withColumn("end", F.lead("month").over(by_path)).filter(~F.col("is_delete"))
-    starts = spans.select("language", "month", F.lit(1).alias("df"), F.col("size").alias("db"))
-    ends = spans.filter(F.col("end").isNotNull()).select(
-        "language", F.col("end").alias("month"), F.lit(-1).alias("df"), (-F.col("size")).alias("db"))
-    deltas = (starts.unionByName(ends).filter(F.col("month") <= hi)
-              .groupBy("language", "month").agg(F.sum("df").alias("df"), F.sum("db").alias("db")))
-    by_lang = Window.partitionBy("language").orderBy("month")
-    seg = (deltas.withColumn("files", F.sum("df").over(by_lang.rowsBetween(Window.unboundedPreceding, 0)))
-           .withColumn("bytes", F.sum("db").over(by_lang.rowsBetween(Window.unboundedPreceding, 0)))
-           .withColumn("next", F.lead("month").over(by_lang))
-           .filter(F.col("files") > 0))
-    last = F.coalesce(add_months_utc(F.col("next"), -1), hi)
-    first_day = F.date_from_unix_date((F.unix_micros("month") / F.lit(86400 * 1_000_000)).cast("int"))
-    last_day = F.date_from_unix_date((F.unix_micros(last) / F.lit(86400 * 1_000_000)).cast("int"))
-    days = F.sequence(first_day, last_day, F.expr("INTERVAL 1 MONTH"))
-    out = seg.select("language", F.explode(days).alias("day"), "files", "bytes")
-    out = out.select(F.timestamp_micros(F.unix_date("day").cast("long") * F.lit(86400 * 1_000_000)).alias("month"),
-                     "language", F.col("files").cast("long").alias("files"),
-                     F.col("bytes").cast("long").alias("bytes"))
-    return out
+                             F.col("top.size").alias("size"), F.col("top.rk.content_sha").alias("content_sha"))
+    return changed.withColumn("end", F.lead("month").over(by_path)).filter(~F.col("is_delete")).drop("is_delete")
+
+
+def month_end_totals(spans: DataFrame, last_month: Column, group: str, measures: list[str]) -> DataFrame:
+    """``month``, ``group`` and the sum of each measure over the spans that cover the month, while the first is above 0.
+
+    Each span adds its measures at its first month and takes them off after its last. Those changes are summed per
+    group and month, and a running total gives the sums, so spans are never expanded over months.
+    """
+    starts = spans.select(group, "month", *measures)
+    ends = spans.filter(F.col("end").isNotNull()).select(group, F.col("end").alias("month"), *[(-F.col(m)).alias(m) for m in measures])
+    deltas = (starts.unionByName(ends).filter(F.col("month") <= last_month)
+              .groupBy(group, "month").agg(*[F.sum(m).alias(m) for m in measures]))
+    in_order = Window.partitionBy(group).orderBy("month")
+    so_far = in_order.rowsBetween(Window.unboundedPreceding, 0)
+    seg = (deltas.select(group, "month", *[F.sum(m).over(so_far).cast("long").alias(m) for m in measures], F.lead("month").over(in_order).alias("next"))
+           .filter(F.col(measures[0]) > 0))
+    last = F.coalesce(add_months_utc(F.col("next"), -1), last_month)
+    day = lambda month: F.date_from_unix_date((F.unix_micros(month) / F.lit(86400 * 1_000_000)).cast("int"))
+    days = F.sequence(day("month"), day(last), F.expr("INTERVAL 1 MONTH"))
+    return seg.select(group, F.explode(days).alias("day"), *measures).select(
+        F.timestamp_micros(F.unix_date("day").cast("long") * F.lit(86400 * 1_000_000)).alias("month"), group, *measures)
+
+
+def last_month(feed: DataFrame) -> Column:
+    """The month of the latest delivery, invalid rows included."""
+    return feed.agg(month_start_utc(F.max("ingested_at"))).scalar()
+
+
+def language_trend(feed: DataFrame) -> DataFrame:
+    """Live source files and bytes per language at the end of every month."""
+    spans = live_spans(feed).select("language", "month", "end", F.lit(1).alias("files"), F.col("size").alias("bytes"))
+    return month_end_totals(spans, last_month(feed), "language", ["files", "bytes"])
+
+
+def contents_of(feed: DataFrame, spans: DataFrame) -> DataFrame:
+    """Every distinct content of the spans, once: ``content_sha, content``."""
+    versions = valid_versions(feed).select("content_sha", "content")
+    return versions.join(spans.select("content_sha").distinct(), "content_sha", "left_semi").dropDuplicates(["content_sha"])
 
 
 __all__ = [

@@ -232,6 +232,14 @@ def function_signatures(tree: DataFrame, effective: DataFrame) -> DataFrame:
     return j.select(*KEY, F.col("fn_index").alias("ordinal"), "target_lang", "function_name", sig.alias("signature"))
 
 
+def mapped_functions(tree: DataFrame, effective: DataFrame) -> DataFrame:
+    """Per file and target, its functions and those whose annotations all have a mapping: ``repo, path, target_lang, functions, mapped_functions``."""
+    fns = functions_of(tree).select(*KEY, "returns", "params", _targets().alias("target_lang")).join(type_maps(effective), "target_lang", "left")
+    unmapped = lambda annotation: annotation.isNotNull() & F.try_element_at(F.col("tmap"), annotation).isNull()
+    spoilt = unmapped(F.col("returns")) | F.coalesce(F.exists("params", lambda p: unmapped(p["type_name"])), F.lit(False))
+    return fns.groupBy(*KEY, "target_lang").agg(F.count(F.lit(1)).alias("functions"), F.count_if(~spoilt).alias("mapped_functions"))
+
+
 def import_usage(stdlib: DataFrame) -> DataFrame:
     """Per top-level module: importing files and repos, and whether each target maps it.
 

@@ -11,12 +11,16 @@ grows is joined by shuffle instead of being copied to every executor.
 
 from __future__ import annotations
 
+from itertools import accumulate
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.window import WindowSpec
 
 from transloom.functions.text import strip_ws
 from transloom.operators.lookups import bounded, lookup_value
+from transloom.session import new_run_dir
+from transloom.sources.sinks import write_table
 
 RUN = ["scenario", "run_id"]
 # Exact decimal types: doubles convert through their shortest decimal text, so 0.37
@@ -209,15 +213,21 @@ def mean_scores(scores: DataFrame) -> DataFrame:
 def rank_scenarios(means: DataFrame) -> DataFrame:
     """Scenarios ranked by rounded mean overall score (ties by name, byte order).
 
-    One row per scenario enters a single global window; the number of scenarios
-    is small compared with the log (each is a planned policy alternative).
+    Scenarios are sorted in ranges of score and name. A scenario's rank is its place in its range plus the sizes of the
+    ranges before it, so no task holds all of them.
     """
+    spark = means.sparkSession
     overall = means.filter(F.col("metric") == "overall").select("scenario", F.col("mean_score").alias("score"))
-    w = Window.orderBy(F.col("score").desc(), F.col("scenario").cast("binary"))
-    r = overall.withColumn("rank", F.row_number().over(w)).withColumn(
-        "n", F.count(F.lit(1)).over(Window.partitionBy()))
-    return r.select("scenario", "score", "rank", (F.col("rank") == 1).alias("is_best"),
-                    (F.col("rank") == F.col("n")).alias("is_worst"))
+    order = [F.col("score").desc(), F.col("scenario").asc()]
+    placed = overall.repartitionByRange(*order).sortWithinPartitions(*order).withColumn("place", F.monotonically_increasing_id())
+    placed = write_table(placed.select("scenario", "score", F.shiftright("place", 33).alias("range"), (F.col("place") % (1 << 33)).alias("place")),
+                         f"{new_run_dir(spark, 'ranking')}/placed")
+    # One row per range comes to the driver.
+    sizes = sorted(tuple(r) for r in placed.groupBy("range").count().collect())
+    before = dict(zip((r for r, _ in sizes), accumulate((n for _, n in sizes), initial=0)))
+    starts = F.create_map(*[F.lit(v).cast("long") for pair in (before or {0: 0}).items() for v in pair])
+    ranked = placed.withColumn("rank", (F.element_at(starts, F.col("range")) + F.col("place") + 1).cast("int"))
+    return ranked.select("scenario", "score", "rank", (F.col("rank") == 1).alias("is_best"), (F.col("rank") == sum(n for _, n in sizes)).alias("is_worst"))
 
 
 def scenario_spread(scores: DataFrame) -> DataFrame:

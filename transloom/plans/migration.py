@@ -11,10 +11,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from transloom.operators import extract, graphs, migrate, nodes, waves
+from transloom.operators import changes, extract, files, graphs, migrate, nodes, waves
 from transloom.plans.code import manifest_packages, source_texts
 from transloom.plans.mappings import resolved_mappings
-from transloom.session import new_run_dir
+from transloom.session import ensure_utc, new_run_dir
 from transloom.sources.sinks import write_table
 from transloom.sources.tables import Tables
 
@@ -132,3 +132,19 @@ def file_imports(spark: SparkSession, base: str) -> tuple[DataFrame, DataFrame]:
 def migration_waves(spark: SparkSession, base: str) -> DataFrame:
     """The order in which each repository's Python files can be migrated, after the files that they import."""
     return waves.migration_waves(*file_imports(spark, base))
+
+
+def translation_coverage_trend(spark: SparkSession, base: str) -> DataFrame:
+    """Share of live Python functions whose annotations all have a mapping, at the end of every month.
+
+    Each distinct content is parsed once, however many files and months it is live in.
+    """
+    ensure_utc(spark)
+    feed = Tables(spark, base).source_files
+    spans = write_table(changes.live_spans(feed).filter(F.col("language") == "python"), f"{new_run_dir(spark, 'spans')}/spans")
+    texts = changes.contents_of(feed, spans).select(F.lit("").alias("repo"), F.col("content_sha").alias("path"), F.lit("python").alias("language"),
+                                                    files.decoded_text(F.col("content")).alias("text"))
+    counts = migrate.mapped_functions(nodes.tree_nodes(nodes.python_nodes(texts)), resolved_mappings(spark, base))
+    live = spans.join(counts.drop("repo").withColumnRenamed("path", "content_sha"), "content_sha")
+    found = changes.month_end_totals(live, changes.last_month(feed), "target_lang", ["functions", "mapped_functions"])
+    return found.select("*", (F.lit(100.0) * F.col("mapped_functions") / F.col("functions")).alias("coverage"))
