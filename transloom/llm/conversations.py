@@ -204,11 +204,13 @@ def repair_conversations(turns: DataFrame, block_turns: int = BLOCK_TURNS) -> Da
     order = ["conv_id", "turn", "said_by", "said"]
     rows = turns.select("conv_id", "turn", F.coalesce("role", F.lit("")).alias("said_by"), F.coalesce("text", F.lit("")).alias("text"))
     # Ranges split even a single conversation, and row numbers of the sorted ranges give each row its place.
-    ordered = rows.withColumn("said", F.sha2("text", 256)).repartitionByRange(*order).sortWithinPartitions(*order)
+    # What the faults depend on is noted here, so that texts needn't move to find them.
+    rows = rows.withColumns({"said": F.sha2("text", 256), "ending": F.right(F.rtrim("text", F.lit(WHITE)), F.lit(1))})
+    ordered = rows.repartitionByRange(*order).sortWithinPartitions(*order)
     ordered = write_table(ordered.withColumn("place", F.monotonically_increasing_id()), new_run_dir(spark, "turns") + "/t")
     firsts = ordered.groupBy("conv_id", "said_by", "said").agg(F.min("place").alias("place")).select("place", F.lit(True).alias("new"))
-    end = F.rtrim("text", F.lit(WHITE))
-    fault = (F.when(end == "", "blank").when(F.col("new").isNull(), "duplicate").when(~F.right(end, F.lit(1)).isin(".", "!", "?"), "truncated"))
+    ending = F.col("ending")
+    fault = F.when(ending == "", "blank").when(F.col("new").isNull(), "duplicate").when(~ending.isin(".", "!", "?"), "truncated")
     marked = ordered.join(firsts, "place", "left").select("conv_id", "place", fault.alias("fault"), _kind(fault, F.col("said_by")).alias("kind"))
     marked = write_table(marked, new_run_dir(spark, "faults") + "/t")
     held = F.array_sort(F.collect_list(F.struct("place", "kind")))
@@ -221,7 +223,7 @@ def repair_conversations(turns: DataFrame, block_turns: int = BLOCK_TURNS) -> Da
     ends = whole.mapInArrow(_choose, f"conv_id {id_type}, block long, first long, last long, closing long").withColumnRenamed("conv_id", "of")
     chosen = blocks.join(ends.withColumnRenamed("block", "part"), F.col("conv_id").eqNullSafe(F.col("of")) & (F.col("block") == F.col("part")))
     edits = chosen.select("places", "kinds", "first", "last", "closing").mapInArrow(_edit, "place long, edits string, roles string")
-    found = ordered.join(marked.select("place", "fault"), "place").join(edits, "place")
+    found = ordered.drop("said", "ending").join(marked.select("place", "fault"), "place").join(edits, "place")
     found = found.select("*", F.posexplode(F.split("edits", "")).alias("step", "edit"))
     given = F.substring("roles", F.col("step") + 1, F.lit(1))
     own = F.col("edit") != INSERT
