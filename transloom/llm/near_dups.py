@@ -106,20 +106,40 @@ def _sets(column: pa.Array, size: int) -> list[np.ndarray]:
 
 
 def _verifier(size: int, percent: int):
+    """Links of each first text with those that follow it: rows come in groups that begin with the text to compare with."""
     def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        first = np.zeros(0, U64)
         for batch in batches:
             for low in range(0, batch.num_rows, 256):
                 part = batch.slice(low, 256)
-                linked = []
-                for a, b in zip(_sets(part.column("text_a"), size), _sets(part.column("text_b"), size)):
-                    both = np.concatenate([a, b])
+                linked = np.zeros(part.num_rows, bool)
+                for i, (leads, own) in enumerate(zip(part.column("leads").to_pylist(), _sets(part.column("text"), size))):
+                    if leads:
+                        first = own
+                        continue
+                    both = np.concatenate([first, own])
                     both.sort()
                     shared = int(np.count_nonzero(both[1:] == both[:-1]))
-                    linked.append(100 * shared >= percent * (len(both) - shared))
-                yield pa.RecordBatch.from_arrays([part.column("a"), part.column("b")], ["a", "b"]).filter(pa.array(linked, pa.bool_()))
+                    linked[i] = 100 * shared >= percent * (len(both) - shared)
+                yield pa.RecordBatch.from_arrays([part.column("a"), part.column("doc_id")], ["a", "b"]).filter(pa.array(linked))
     return verify
 
 
+def _texts_of(keyed: DataFrame, wanted: DataFrame) -> DataFrame:
+    """``wanted`` (``doc_id, text_key`` and more; a written table) with the texts of ``keyed``.
+
+    A bitmap of the wanted keys goes to the scan, so that few other texts are shuffled. It has 16 to 32 bits for each
+    wanted row, but at most 32 MB: beyond 16 million rows it lets more texts through, which the join then drops.
+    """
+    bits = min(28, max(15, (16 * wanted.count()).bit_length()))
+    place = F.pmod(F.col("text_key"), F.lit(1 << bits))
+    page, at = F.shiftright(place, 15), F.pmod(place, F.lit(1 << 15))
+    pages = wanted.groupBy(page.alias("page")).agg(F.bitmap_construct_agg(at).alias("marks"))
+    byte = F.conv(F.hex(F.substring("marks", F.shiftright(at, 3).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
+    likely = keyed.join(F.broadcast(pages), page == F.col("page")).where(F.getbit(byte, F.pmod(at, F.lit(8)).cast("int")) == 1)
+    return likely.select("doc_id", "text_key", "text").join(wanted, ["doc_id", "text_key"])
+
+
 def _shared(sets: list[np.ndarray]) -> np.ndarray:
     """Number of shingles that each two of the sets share, counted over bounded stretches of the shingles."""
     values, at = np.unique(np.concatenate(sets), return_inverse=True)
@@ -199,10 +219,14 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80,
         fit = (pairs.distinct().join(a, "a").join(b, "b")
                .where(100 * F.least("n_a", "n_b") >= percent * F.greatest("n_a", "n_b")))
         fit = write_table(fit.select("a", "key_a", "b", "key_b"), new_run_dir(spark, "pairs") + "/t")
-        needed = fit.select(F.col("a").alias("doc_id"), F.col("key_a").alias("text_key")).union(fit.select("b", "key_b")).distinct()
-        texts = keyed.join(needed, ["doc_id", "text_key"], "left_semi").select("doc_id", "text_key", "text")
-        both = (fit.join(texts.toDF("a", "key_a", "text_a"), ["a", "key_a"]).join(texts.toDF("b", "key_b", "text_b"), ["b", "key_b"]))
-        return write_table(both.select("a", "b", "text_a", "text_b").mapInArrow(_verifier(shingle_words, percent), "a long, b long"),
+        # A text is sent once for each one that it is compared with, and that one once for every BLOCK of them.
+        parts = fit.groupBy("a").agg(F.ceil(F.count(F.lit(1)) / BLOCK).alias("parts"))
+        dealt = fit.join(parts, "a").withColumn("part", F.pmod(F.xxhash64("b"), F.col("parts")))
+        followers = dealt.select(F.col("b").alias("doc_id"), F.col("key_b").alias("text_key"), "a", "part", F.lit(False).alias("leads"))
+        leaders = dealt.select(F.col("a").alias("doc_id"), F.col("key_a").alias("text_key"), "a", "part", F.lit(True).alias("leads")).distinct()
+        roles = write_table(followers.union(leaders), new_run_dir(spark, "roles") + "/t")
+        grouped = _texts_of(keyed, roles).repartition("a", "part").sortWithinPartitions("a", "part", F.desc("leads"))
+        return write_table(grouped.select("a", "doc_id", "leads", "text").mapInArrow(_verifier(shingle_words, percent), "a long, b long"),
                            new_run_dir(spark, "links") + "/t")
 
     links = verified(shared.where("node > first").select(F.col("first").alias("a"), F.col("node").alias("b")))
@@ -218,8 +242,8 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80,
     placed = write_table(placed.join(open_buckets.select("bucket", "blocks"), "bucket").select("bucket", "node", "component", F.explode(pairs).alias("pair")),
                          new_run_dir(spark, "open") + "/t")
     tasks = 1 + placed.count() // (2 * BLOCK)
-    nodes = sizes.join(placed.select("node").distinct(), "node").select(F.col("node").alias("doc_id"), "text_key")
-    texts = keyed.join(nodes, ["doc_id", "text_key"]).dropDuplicates(["doc_id", "text_key"]).select(F.col("doc_id").alias("node"), "text")
+    nodes = write_table(sizes.join(placed.select("node").distinct(), "node").select(F.col("node").alias("doc_id"), "text_key"), new_run_dir(spark, "nodes") + "/t")
+    texts = _texts_of(keyed, nodes).dropDuplicates(["doc_id", "text_key"]).select(F.col("doc_id").alias("node"), "text")
     more = (placed.join(texts, "node").withColumn("task", F.pmod(F.xxhash64("bucket", "pair"), F.lit(tasks))).groupBy("task")
             .applyInArrow(lambda table: _block_links(shingle_words, percent)(table), "a long, b long"))
     labels = connected_components(links.union(write_table(more, new_run_dir(spark, "links") + "/t")))
