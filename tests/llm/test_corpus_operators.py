@@ -286,3 +286,22 @@ def test_vector_links_are_right_and_nearly_all_found(spark):
     found = got[got.vec_id < 9000].set_index("vec_id").n_links.sort_index().to_numpy()
     assert len(got) == 3507 and (found <= links).all() and found.sum() >= 0.99 * links.sum() > 1000
     assert (got[got.vec_id >= 9000].n_links == 0).all() and got[got.vec_id >= 9000].kept.all()
+
+
+def test_texts_are_found_by_their_keys(spark):
+    rows = [(i, f"text {i}") for i in range(3000)] + [(7, "text 7"), (8, "another text"), (9, None)]
+    keyed = spark.createDataFrame(rows, "doc_id long, text string").withColumn("text_key", F.xxhash64("text"))
+    wanted = keyed.where("doc_id % 100 = 7 and text is not null").distinct().select("doc_id", "text_key", F.lit("x").alias("role"))
+    got = near_dups._texts_of(keyed, wanted).collect()
+    assert Counter((r.doc_id, r.text, r.role) for r in got) == Counter((i, t, "x") for i, t in rows if i % 100 == 7)
+    assert near_dups._texts_of(keyed, wanted.where("false")).count() == 0
+
+
+def test_labelled_texts_are_bounded(spark):
+    docs = spark.range(4000).select(F.col("id").alias("doc_id"), F.concat(F.lit("text "), "id").alias("text"))
+    labels = docs.select("doc_id", (F.col("doc_id") % 2).cast("int").alias("label"))
+    assert toxicity.labelled_texts(docs, labels).count() == 4000
+    some = toxicity.labelled_texts(docs, labels, most=1000)
+    assert 850 < some.count() < 1150
+    assert some.where("text <> concat('text ', doc_id) or label <> doc_id % 2").count() == 0
+    assert toxicity.labelled_texts(docs, labels.where("false")).count() == 0

@@ -48,7 +48,7 @@ def held_out(doc_id: Column) -> Column:
 def toxic_model(spark: SparkSession, docs: DataFrame, folder: str) -> toxicity.ToxicityModel:
     """Toxicity model from the labelled rows of ``docs`` that are not held out."""
     labels = _table(spark, folder, "labels").where(~held_out(F.col("doc_id"))).groupBy("doc_id").agg(F.max("toxic").alias("label"))
-    return toxicity.fit_toxicity(docs, docs.select("doc_id", "text").join(labels, "doc_id"))
+    return toxicity.fit_toxicity(docs, toxicity.labelled_texts(docs, labels))
 
 
 def toxic_documents(spark: SparkSession, folder: str) -> DataFrame:

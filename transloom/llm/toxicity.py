@@ -1,7 +1,7 @@
 """Toxicity scores from the nearest labelled examples.
 
 Texts are TF-IDF vectors over terms that labelled rows tie to toxic texts: whole
-words and word beginnings, chosen by a likelihood-ratio test over all labelled
+words and word beginnings, chosen by a likelihood-ratio test over the labelled
 rows, with inverse document frequencies counted over all documents. All other
 words of a text share one background term, so a long text isn't judged by a
 single word; the chosen terms together also count as one common term, so texts
@@ -24,8 +24,10 @@ from pyspark.sql import functions as F
 from transloom.llm.rows import per_text
 from transloom.llm.words import ALPHANUMERIC, distinct, text_slices, words_of
 
-#: Most labelled examples in the index, and most terms; all labelled rows take part in choosing the terms.
+#: Most labelled examples in the index, and most terms.
 MAX_EXAMPLES, MAX_TERMS = 8192, 16384
+#: Labelled rows, about, that a model is learned from; where there are more, a hash of their ids chooses.
+MAX_LABELLED = 1 << 17
 NEIGHBOURS, BLOCK = 15, 32
 #: Score from which a text is taken for toxic.
 REJECT = 0.7
@@ -145,6 +147,16 @@ class ToxicityModel:
         return [pa.array(scores, pa.float64()), pa.array(evidence, pa.list_(pa.int64()))]
 
 
+def labelled_texts(docs: DataFrame, labels: DataFrame, most: int = MAX_LABELLED) -> DataFrame:
+    """``doc_id, text, label`` of about ``most`` rows of ``labels`` (``doc_id, label``, one row per document), or of all if there are fewer.
+
+    The rows are chosen before they meet ``docs``, so their number is bounded and no text is shuffled to find them.
+    """
+    share = min(1.0, most / max(1, labels.count()))
+    chosen = labels.where(F.pmod(F.xxhash64("doc_id"), F.lit(1 << 40)) < int(share * (1 << 40)))
+    return docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
+
+
 def fit_toxicity(docs: DataFrame, labelled: DataFrame) -> ToxicityModel:
     """Model from ``labelled`` (``doc_id, text, label`` with label 1 for toxic), with term statistics over all ``docs``.
 
