@@ -72,11 +72,11 @@ def read_id_files(spark: SparkSession, path: str) -> DataFrame:
                 for low in range(0, len(ends), 2000):
                     a, b = starts[low:low + 2000], ends[low:low + 2000]
                     yield pa.RecordBatch.from_arrays([
-                        pa.array([row["file"]] * len(a), pa.int32()), pa.array(row["doc_ids"][low:low + 2000], pa.int64()), pa.array(a + row["before"]),
-                        pa.array([flat[4 * x:4 * y] for x, y in zip(a.tolist(), b.tolist())], pa.binary())], ["file", "doc_id", "place", "ids"])
+                        pa.array(row["doc_ids"][low:low + 2000], pa.int64()), pa.array(a + row["first"] + row["before"]),
+                        pa.array([flat[4 * x:4 * y] for x, y in zip(a.tolist(), b.tolist())], pa.binary())], ["doc_id", "start", "ids"])
 
     segments = spark.read.schema(_SCHEMA).parquet(path)
     before = Window.orderBy("file").rowsBetween(Window.unboundedPreceding, -1)  # one row per file
     first = segments.groupBy("file").agg(F.sum("n").alias("n")).select("file", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("first"))
-    documents = segments.mapInArrow(decode, "file int, doc_id long, place long, ids binary")
-    return documents.join(first, "file").select("doc_id", (F.col("first") + F.col("place")).alias("start"), "ids")
+    # One small row for each task that wrote a file: joined to the coded segments, so that no decoded id is shuffled.
+    return segments.join(F.broadcast(first), "file").mapInArrow(decode, "doc_id long, start long, ids binary")
