@@ -54,6 +54,7 @@ def write_id_files(docs: DataFrame, path: str, vocabulary: str) -> None:
                         before, keys, run, size = before + size, [], [], 0
         if run:
             yield segment()
+        encoder(vocabulary).forget()
 
     wanted = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
     spread = F.xxhash64("text"), F.monotonically_increasing_id()  # rows that share an id may go to several files

@@ -118,6 +118,7 @@ def pack_documents(docs: DataFrame, vocabulary: str, size: int = 2048) -> DataFr
                         keys, run, total = [], [], 0
         if run:
             yield packed()
+        encoder(vocabulary).forget()
 
     wanted = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
     return wanted.mapInArrow(pack, "doc_id long, start long, length long, ids binary, doc_tokens long, sequence_id long, offset long")

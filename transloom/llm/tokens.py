@@ -2,7 +2,7 @@
 
 White space always ends a token in the word-level vocabularies used here, so a
 text's ids are those of its space-separated pieces in order. Each piece is encoded
-once in a worker's life; new pieces go to the tokenizer many at a time. Closing
+once in a task; new pieces go to the tokenizer many at a time. Closing
 punctuation is a token run of its own, so "word", "Word" and "word," share the ids
 of one Latin word, which needs the vocabulary's merges but no normalising.
 """
@@ -20,7 +20,7 @@ from tokenizers.normalizers import Sequence
 
 END_ID = 1
 #: Pieces that a worker remembers before it starts afresh; about 250 bytes each.
-_REMEMBERED = 1_000_000
+_REMEMBERED = 400_000
 #: Bytes of text that are encoded at once, but for a longer text.
 _AT_ONCE = 4 << 20
 _BETWEEN = "\x01"
@@ -45,6 +45,11 @@ class IdEncoder:
         self.ends_word = np.zeros(max(vocabulary.values()) + 1, bool)
         self.ends_word[[i for token, i in vocabulary.items() if token.endswith("</w>")]] = True
 
+    def forget(self) -> None:
+        """Drop the remembered pieces. Tasks end with it, since Spark keeps their Python process for work of other kinds."""
+        self.known = {"": b""}
+        pa.default_memory_pool().release_unused()
+
     def _ids(self, text: str) -> list[int]:
         return self.tokenizer.encode(text, add_special_tokens=False).ids
 
@@ -96,7 +101,7 @@ class IdEncoder:
         coded = pieces.flatten().dictionary_encode()
         own = coded.dictionary.to_numpy(zero_copy_only=False).tolist()
         if len(self.known) > _REMEMBERED:
-            self.known = {"": b""}
+            self.forget()
         ids = list(map(self.known.get, own))
         if new := [piece for piece, known in zip(own, ids) if known is None]:
             self._learn(new)
