@@ -272,7 +272,10 @@ def test_shards_follow_keys_and_weights(corpus, nothing, spark):
     assert sharding.assign_shards(nothing, "doc_id", [1.0]).count() == 0
 
 
-def test_vector_links_are_right_and_nearly_all_found(spark):
+@pytest.mark.parametrize("cluster_rows, block_rows", [(1000, 8192), (300, 400)])
+def test_vector_links_are_right_and_nearly_all_found(spark, monkeypatch, cluster_rows, block_rows):
+    monkeypatch.setattr(vector_near_dups, "CLUSTER_ROWS", cluster_rows)
+    monkeypatch.setattr(vector_near_dups, "BLOCK_ROWS", block_rows)
     rng = np.random.default_rng(8)
     x = rng.normal(size=(3500, 32))
     x[1000:1400] = x[0] + 0.15 * rng.normal(size=(400, 32))
@@ -282,10 +285,21 @@ def test_vector_links_are_right_and_nearly_all_found(spark):
     odd = [(9000, None), (9001, []), (9002, [0.0] * 32), (9003, [float("nan")] * 32), (9004, [None] * 32), (9005, [1.0, 2.0]), (None, None)]
     got = vector_near_dups.near_duplicate_vectors(spark.createDataFrame(rows + odd, "vec_id long, embedding array<float>")).toPandas()
     unit = np.array([v for _, v in rows]) / np.linalg.norm([v for _, v in rows], axis=1, keepdims=True)
-    links = (unit @ unit.T >= 0.95).sum(axis=1) - 1
+    near = unit @ unit.T >= 0.95
+    links, root = near.sum(axis=1) - 1, np.arange(len(near))
+    while (lower := np.where(near, root, len(root)).min(axis=1)).tolist() != root.tolist():
+        root = lower
     found = got[got.vec_id < 9000].set_index("vec_id").n_links.sort_index().to_numpy()
     assert len(got) == 3507 and (found <= links).all() and found.sum() >= 0.99 * links.sum() > 1000
     assert (got[got.vec_id >= 9000].n_links == 0).all() and got[got.vec_id >= 9000].kept.all()
+    components = got[got.vec_id < 9000].set_index("vec_id").component_id.sort_index().to_numpy()
+    assert (components >= root).all() and (components == root).mean() > 0.99
+    audited = got[(got.vec_id < 9000) & got.exact_links.notna()]
+    assert 300 < len(audited) < 800 and (audited.exact_links == links[audited.vec_id.astype(int)]).all()
+
+
+def test_no_vectors(spark):
+    assert vector_near_dups.near_duplicate_vectors(spark.createDataFrame([], "vec_id long, embedding array<float>")).count() == 0
 
 
 def test_texts_are_found_by_their_keys(spark):

@@ -2,13 +2,14 @@
 
 Equal vectors are reduced to one first. Every vector joins all clusters whose
 centre is nearly as close as its nearest one, and asks for its links in the nearest
-one only, so a link is found where both ends are members. A cluster's members come
-in blocks of bounded size. In each block, vectors are dealt to overlapping shards;
-each shard's neighbours are pruned robustly (a neighbour is dropped if one already
-kept is much closer to it), and the shards' lists are united into one flat graph, with links
-back. A
-greedy search from the shards' medoids leads to each asking vector's surroundings,
-and then spreads over everything within range. Cosines are in double precision.
+one only, so a link is found where either end is a member of the other's nearest
+cluster. A cluster's members come in blocks of bounded size, most of them in one. In
+each block, vectors are dealt to overlapping shards; each shard's neighbours are
+pruned robustly (a neighbour is dropped if one already kept is much closer to it),
+and the shards' lists are united into one flat graph, with links back. A greedy
+search from the shards' medoids leads to each asking vector's surroundings, and then
+spreads over everything within range. Cosines are in double precision. A sample of
+vectors is compared with all others, which shows how many links were found.
 """
 
 from __future__ import annotations
@@ -25,10 +26,12 @@ from transloom.session import new_run_dir
 from transloom.sources.sinks import write_table
 
 #: Vectors for each cluster, and at most so many clusters and so many vectors to find their centres from.
-CLUSTER_ROWS, MAX_CLUSTERS, FIT_ROWS = 3000, 2048, 16384
+CLUSTER_ROWS, MAX_CLUSTERS, FIT_ROWS = 1000, 4096, 32768
 #: How much less than with its nearest centre a vector's cosine with the centre of another of its clusters may be.
-MARGIN = 0.12
-BLOCK_ROWS, SHARDS, DEGREE, POOL, STEPS = 4096, 8, 16, 48, 24
+MARGIN = 0.08
+BLOCK_ROWS, SHARDS, DEGREE, POOL, STEPS = 8192, 8, 16, 32, 24
+#: Vectors, about, whose links are also counted exactly.
+AUDITED = 512
 _SLACK = 1.2  # a neighbour is dropped if a kept one is so many times closer to it than the vector is
 
 
@@ -57,7 +60,7 @@ def _pruned(x: np.ndarray, rows: np.ndarray) -> np.ndarray:
         at = np.argpartition(-near, pool - 1, axis=1)[:, :pool]
         at = np.take_along_axis(at, np.argsort(-np.take_along_axis(near, at, 1), axis=1, kind="stable"), 1)
         away = 2 - 2 * np.take_along_axis(near, at, 1)  # squared distances
-        between = 2 - 2 * np.einsum("ipd,iqd->ipq", own[at], own[at])
+        between = 2 - 2 * own[at] @ own[at].transpose(0, 2, 1)
         open_ = np.ones(at.shape, bool)
         for k in range(DEGREE):
             best = np.argmax(open_, axis=1)
@@ -70,6 +73,7 @@ def _pruned(x: np.ndarray, rows: np.ndarray) -> np.ndarray:
 
 def _graph(x: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Neighbour lists of a block, united from its overlapping shards, and the shards' medoids."""
+    x = x.astype(np.float32)  # enough to choose neighbours
     centres = _centres(x, min(SHARDS, max(1, len(x) // 64)))
     near = x @ centres.T
     nearest = np.argsort(-near, axis=1)[:, :2]
@@ -94,14 +98,14 @@ def _graph(x: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return np.concatenate([graph, back], axis=1), np.array(medoids)
 
 
-def _links(x: np.ndarray, asking: np.ndarray, own: np.ndarray, least: float) -> tuple[np.ndarray, np.ndarray]:
-    """Pairs (place in ``asking``, row of ``x``) with a cosine of ``least`` or more; ``own`` is the row that a vector has itself, or -1."""
+def _links(x: np.ndarray, asking: np.ndarray, own: np.ndarray | None, least: float) -> tuple[np.ndarray, np.ndarray]:
+    """Pairs (place in ``asking``, row of ``x``) with a cosine of ``least`` or more; ``own`` has the rows of ``asking`` in ``x``, if they are there."""
     graph, medoids = _graph(x)
     found = []
     for low in range(0, len(asking), 512):
-        q, mine = asking[low:low + 512], own[low:low + 512]
+        q = asking[low:low + 512]
+        everyone = np.arange(len(q))
         seen = np.full((len(q), len(x)), -2.0)
-        spent = np.zeros(seen.shape, bool)
 
         def visit(who: np.ndarray, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
             fresh = (rows >= 0) & (seen[who, rows] == -2)
@@ -112,14 +116,28 @@ def _links(x: np.ndarray, asking: np.ndarray, own: np.ndarray, least: float) ->
                 seen[a, b] = np.einsum("ij,ij->i", q[a], x[b])
             return who, rows
 
-        everyone = np.arange(len(q))
         visit(np.repeat(everyone, len(medoids)), np.tile(medoids, len(q)))
-        for _ in range(STEPS):
-            best = np.argmax(np.where(spent, -3.0, seen), axis=1)
-            spent[everyone, best] = True
-            visit(np.repeat(everyone, graph.shape[1]), graph[best].ravel())
-        visit(everyone, mine)  # a vector in the block also starts from itself
-        who, rows = np.nonzero((seen >= least) | (np.arange(len(x)) == mine[:, None]))
+        if own is None:  # only the search leads to what is in range, so it goes on from the best places, however good they are
+            spent = np.zeros(seen.shape, bool)
+            for _ in range(STEPS):
+                best = np.argmax(np.where(spent, -3.0, seen), axis=1)
+                spent[everyone, best] = True
+                visit(np.repeat(everyone, graph.shape[1]), graph[best].ravel())
+        else:  # vectors of the block also start from themselves, so the search ends where no neighbour is nearer
+            best = medoids[np.argmax(seen[:, medoids], axis=1)]
+            who = everyone
+            while len(who):
+                near = graph[best[who]]
+                visit(np.repeat(who, near.shape[1]), near.ravel())
+                cosines = np.where(near >= 0, seen[who[:, None], near], -3.0)
+                at = np.argmax(cosines, axis=1)
+                nearer = cosines[np.arange(len(who)), at] > seen[who, best[who]]
+                best[who[nearer]] = near[nearer, at[nearer]]
+                who = who[nearer]
+            visit(everyone, own[low:low + 512])
+        who, rows = np.nonzero(seen >= least)
+        if own is not None:
+            who, rows = np.append(who, everyone), np.append(rows, own[low:low + 512])
         while len(who):  # spread over all that is in range
             who, rows = visit(np.repeat(who, graph.shape[1]), graph[rows].ravel())
             close = seen[who, rows] >= least
@@ -136,11 +154,12 @@ def _matrix(column: pa.Array) -> np.ndarray:
 
 
 def near_duplicate_vectors(vectors: DataFrame, least: float = 0.95) -> DataFrame:
-    """Links and components of ``vectors`` (``vec_id, embedding``): ``vec_id, n_links, component_id, kept`` for every row.
+    """Links and components of ``vectors`` (``vec_id, embedding``): ``vec_id, n_links, component_id, kept, exact_links`` for every row.
 
     A vector that is null, empty or zero, or holds a null or a number that isn't finite, links with nothing; so do vectors
     of different lengths. Repeated rows link with each other. A row without ``vec_id`` is counted as a link but names no
-    component. Links are never false; how many are found is measured in the tests (over 0.99 of them).
+    component. An empty table gives no rows. Links are never false. Nearly all are found: ``exact_links`` has the number of
+    links by comparison with all vectors for about ``AUDITED`` vectors, chosen by a hash of their ids, and null for the others.
     """
     spark = vectors.sparkSession
     finite = F.forall("embedding", lambda v: v.isNotNull() & (F.abs(v) < float("inf")) & ~F.isnan(v)) & F.exists("embedding", lambda v: v != 0)
@@ -149,13 +168,16 @@ def near_duplicate_vectors(vectors: DataFrame, least: float = 0.95) -> DataFrame
     distinct = usable.groupBy("embedding").agg(F.min("vec_id").alias("node"), F.count(F.lit(1)).alias("copies")).where("node is not null")
     distinct = write_table(distinct.withColumn("size", F.size("embedding")), new_run_dir(spark, "vectors") + "/t")
 
-    centres = {}
+    def some(size: int, count: int, most: int) -> pa.Table:
+        """About ``most`` vectors of one length, or all if there are fewer."""
+        own = distinct.where((F.col("size") == size) & (F.pmod(F.xxhash64("node"), F.lit(1 << 40)) < int((1 << 40) * min(1.0, most / count))))
+        return own.select("node", "embedding").toArrow()
+
+    centres, audited = {}, {}
     for row in distinct.groupBy("size").count().collect():
-        own = distinct.where(F.col("size") == row["size"])
-        if row["count"] > FIT_ROWS:
-            own = own.where(F.pmod(F.xxhash64("node"), F.lit(1 << 20)) < int((1 << 20) * FIT_ROWS / row["count"]))
-        x = np.array([r.embedding for r in own.select("embedding").collect()])
-        centres[row["size"]] = _centres(x / np.linalg.norm(x, axis=1, keepdims=True), max(1, min(MAX_CLUSTERS, row["count"] // CLUSTER_ROWS)))
+        fit = _matrix(some(row["size"], row["count"], FIT_ROWS).column("embedding"))
+        centres[row["size"]] = _centres(fit, max(1, min(MAX_CLUSTERS, row["count"] // CLUSTER_ROWS)))
+        audited[row["size"]] = some(row["size"], row["count"], AUDITED)
 
     def members(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -163,33 +185,48 @@ def near_duplicate_vectors(vectors: DataFrame, least: float = 0.95) -> DataFrame
             for size in np.unique(sizes):
                 part = batch.filter(pa.array(sizes == size))
                 near = _matrix(part.column("embedding")) @ centres[int(size)].T
-                row, cluster = np.nonzero(near >= near.max(axis=1, keepdims=True) - MARGIN)
+                joined = near >= near.max(axis=1, keepdims=True) - MARGIN
+                row, cluster = np.nonzero(joined)
+                ends = np.append(0, np.cumsum(joined.sum(axis=1)))
+                clusters = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(cluster))
                 yield pa.RecordBatch.from_arrays([
-                    part.column("node").take(pa.array(row)), part.column("copies").take(pa.array(row)), part.column("embedding").take(pa.array(row)),
-                    part.column("size").take(pa.array(row)), pa.array(cluster), pa.array(cluster == near.argmax(axis=1)[row])],
-                    ["node", "copies", "embedding", "size", "cluster", "home"])
+                    *(part.column(name).take(pa.array(row)) for name in ("node", "copies", "embedding", "size")),
+                    pa.array(cluster), pa.array(near.argmax(axis=1)[row]), clusters.take(pa.array(row))],
+                    ["node", "copies", "embedding", "size", "cluster", "home", "clusters"])
 
-    dealt = write_table(distinct.mapInArrow(members, "node long, copies long, embedding array<double>, size int, cluster long, home boolean"), new_run_dir(spark, "members") + "/t")
+    dealt = write_table(distinct.mapInArrow(members, "node long, copies long, embedding array<double>, size int, cluster long, home long, clusters array<long>"),
+                        new_run_dir(spark, "members") + "/t")
     cluster = ["size", "cluster"]
     blocks = dealt.groupBy(*cluster).agg(F.ceil(F.count(F.lit(1)) / BLOCK_ROWS).cast("int").alias("blocks"))
     placed = dealt.join(F.broadcast(blocks), cluster).withColumn("block", F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int"))
     # Each block of members meets each block of asking vectors of its cluster, one task for every two blocks.
     every = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
     own = placed.withColumn("member", F.lit(True)).withColumn("other", every)
-    asks = placed.where("home").withColumn("member", F.lit(False)).withColumnRenamed("block", "other").withColumn("block", every)
+    asks = (placed.where("home = cluster and blocks > 1").withColumn("member", F.lit(False)).withColumnRenamed("block", "other")
+            .withColumn("block", every).where("block <> other"))
 
-    def search(table: pa.Table) -> pa.Table:
+    def search(key: tuple[pa.Scalar, ...], table: pa.Table) -> pa.Table:
+        _, cluster, block, other = (k.as_py() for k in key)
         member = table.column("member").to_numpy()
-        inside, asking = table.filter(pa.array(member)), table.filter(pa.array(~member))
+        inside, at = table.filter(pa.array(member)), None
+        if block == other:
+            at = np.flatnonzero(inside.column("home").to_numpy() == cluster)
+            asking = inside.take(pa.array(at))
+        else:
+            asking = table.filter(pa.array(~member))
         nodes, askers = inside.column("node").to_numpy(), asking.column("node").to_numpy()
         if not len(nodes) or not len(askers):
             return pa.table({"node": pa.array([], pa.int64()), "links": pa.array([], pa.int64()), "root": pa.array([], pa.int64())})
-        order = np.argsort(nodes)
-        place = order[np.minimum(np.searchsorted(nodes, askers, sorter=order), len(nodes) - 1)]
-        who, rows = _links(_matrix(inside.column("embedding")), _matrix(asking.column("embedding")), np.where(nodes[place] == askers, place, -1), least)
-        other = nodes[rows] != askers[who]
-        who, rows = who[other], rows[other]
+        who, rows = _links(_matrix(inside.column("embedding")), _matrix(asking.column("embedding")), at, least)
+        different = nodes[rows] != askers[who]
+        who, rows = who[different], rows[different]
+        # A link counts for the vector that asks, and here also for the other end if that can't find it in its own nearest cluster.
+        home, clusters = inside.column("home").to_numpy()[rows], asking.column("clusters").combine_chunks()
+        span = len(centres[key[0].as_py()])
+        joined = np.repeat(np.arange(len(askers)), clusters.value_lengths().to_numpy()) * span + clusters.flatten().to_numpy()
+        unseen = ~np.isin(who * span + home, joined)
         links = np.bincount(who, weights=inside.column("copies").to_numpy()[rows], minlength=len(askers)).astype(np.int64)
+        back = np.bincount(rows[unseen], weights=asking.column("copies").to_numpy()[who[unseen]], minlength=len(nodes)).astype(np.int64)
         # The smallest node that each one reaches within the task: no pair leaves it.
         names, at = np.unique(np.concatenate([askers[who], nodes[rows]]), return_inverse=True)
         a, b, root = at[:len(who)], at[len(who):], np.arange(len(names))
@@ -200,15 +237,30 @@ def near_duplicate_vectors(vectors: DataFrame, least: float = 0.95) -> DataFrame
             root = root[root]
             if (root == before).all():
                 break
-        return pa.table({"node": np.concatenate([askers, names]), "links": np.concatenate([links, np.zeros(len(names), np.int64)]),
-                         "root": np.concatenate([askers, names[root]])})
+        return pa.table({"node": np.concatenate([askers, nodes[back > 0], names]), "links": np.concatenate([links, back[back > 0], np.zeros(len(names), np.int64)]),
+                         "root": np.concatenate([askers, nodes[back > 0], names[root]])})
 
     found = own.unionByName(asks).groupBy(*cluster, "block", "other").applyInArrow(search, "node long, links long, root long")
     found = write_table(found, new_run_dir(spark, "vector-links") + "/t")
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = {size: np.zeros(sample.num_rows, np.int64) for size, sample in audited.items()}
+        chosen = {size: _matrix(sample.column("embedding")) for size, sample in audited.items() if sample.num_rows}
+        for batch in batches:
+            sizes = batch.column("size").to_numpy()
+            for size in np.intersect1d(sizes, list(chosen)):
+                part = batch.filter(pa.array(sizes == size))
+                total[size] += (chosen[size] @ _matrix(part.column("embedding")).T >= least) @ part.column("copies").to_numpy()
+        for size in chosen:
+            yield pa.RecordBatch.from_arrays([audited[size].column("node").combine_chunks(), pa.array(total[size])], ["node", "near"])
+
+    exact = distinct.mapInArrow(compare, "node long, near long").groupBy("node").agg((F.sum("near") - 1).alias("exact_links"))
     named = (distinct.join(found.groupBy("node").agg(F.sum("links").alias("links")), "node", "left")
              .join(connected_components(found.where("node <> root").select("node", "root")), "node", "left")
-             .select("embedding", "copies", "links", F.coalesce("component", "node").alias("component")))
+             .join(F.broadcast(exact), "node", "left")
+             .select("embedding", "copies", "links", "exact_links", F.coalesce("component", "node").alias("component")))
     good = usable.join(named, "embedding", "left").select(
-        "vec_id", (F.coalesce("links", F.lit(0)) + F.coalesce("copies", F.lit(1)) - 1).alias("n_links"), F.coalesce("component", "vec_id").alias("component_id"))
-    rest = rows.where(~F.coalesce(finite, F.lit(False))).select("vec_id", F.lit(0).cast("long").alias("n_links"), F.col("vec_id").alias("component_id"))
+        "vec_id", (F.coalesce("links", F.lit(0)) + F.coalesce("copies", F.lit(1)) - 1).alias("n_links"), F.coalesce("component", "vec_id").alias("component_id"), "exact_links")
+    rest = rows.where(~F.coalesce(finite, F.lit(False))).select("vec_id", F.lit(0).cast("long").alias("n_links"), F.col("vec_id").alias("component_id"),
+                                                                     F.lit(None).cast("long").alias("exact_links"))
     return good.union(rest).withColumn("kept", F.col("vec_id").eqNullSafe(F.col("component_id")))
