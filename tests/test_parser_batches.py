@@ -24,3 +24,10 @@ def test_files_with_long_values_leave_in_small_batches():
     sizes = [b.num_rows for b in pyparse.nodes_of_batches([_batch("text", [text] * 12)])]
     assert sum(sizes) == 24
     assert max(sizes) <= 8
+
+
+def test_nodes_of_many_documents_leave_in_small_batches():
+    document = '{"kind": "module", "children": [' + ", ".join(['{"kind": "return"}'] * LINES) + "]}"
+    sizes = [b.num_rows for b in pyparse.documents_to_rows([_batch("document", [document] * 30)])]
+    assert sum(sizes) == 30 * (LINES + 1)
+    assert max(sizes) <= pyparse.BATCH_ROWS + LINES
