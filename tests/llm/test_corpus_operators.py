@@ -115,6 +115,17 @@ def test_passages_in_very_many_texts(spark, tmp_path, monkeypatch):
     assert 0 < max(map(int, sizes.read_text().split())) < 1000
 
 
+def test_blocks_of_passages_leave_one_by_one(monkeypatch):
+    """Units of a crowded anchor: each block is handed on before the next is merged, so that memory doesn't grow with their number."""
+    merged, n = [], 200
+    monkeypatch.setattr(passages, "merge", lambda shards, depth: merged.append(len(shards)) or merge(shards, depth))
+    monkeypatch.setattr(passages, "_MERGE_BYTES", 1 << 11)
+    columns = {c: pa.array(range(n), pa.int64()) for c in ("doc_id", "text_key", "start")}
+    units = pa.table({"group": pa.array([3] * n), "anchor": pa.array([7] * n), **columns, "unit": pa.array([b"%030d and the same end for all of them" % i for i in range(n)])})
+    seen = [(block.num_rows, len(merged)) for block in passages._blocks(units, 50)]
+    assert len(seen) > 5 and seen == [(1, i + 1) for i in range(len(seen))]
+
+
 def test_merged_transforms_show_common_prefixes():
     rng = random.Random(3)
     for depth in (1, 3, 6):
