@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+import time
 
 import pytest
 from pyspark.sql import functions as F
@@ -60,3 +61,12 @@ def test_fingerprints_merge(pairs):
 def test_no_texts(spark):
     nothing = spark.createDataFrame([], "doc_id long, text string")
     assert fingerprint_texts(nothing, {"text": "f"}, ["doc_id"]).count() == 0
+
+
+def test_fingerprints_of_very_long_texts_are_compared_quickly(spark):
+    """The range that both fingerprints cover is found once, not for every hash of them."""
+    n = 40_000
+    pair = spark.range(1).select(F.sequence("id", F.col("id") + n - 1).alias("a"), F.sequence(F.col("id") + n // 2, F.col("id") + 2 * n).alias("b")).localCheckpoint()
+    began = time.monotonic()
+    assert pair.select(containment(F.col("a"), F.col("b"))).first()[0] == 0.5
+    assert time.monotonic() - began < 10

@@ -72,9 +72,10 @@ def containment(a: Column, b: Column) -> Column:
 
     Null where no hash of ``a`` lies in the range that both fingerprints cover.
     """
-    reach = F.least(_reach(a), _reach(b))
-    own = F.filter(a, lambda h: h <= reach)
-    return F.try_divide(F.size(F.array_intersect(own, b)), F.size(own))
+    # Arrays of one value: Spark would work out the reach again for each hash, and the hashes in reach for each use.
+    reach = F.array(F.least(_reach(a), _reach(b)))
+    own = F.transform(reach, lambda most: F.filter(a, lambda h: h <= most))
+    return F.transform(own, lambda o: F.try_divide(F.size(F.array_intersect(o, b)), F.size(o)))[0]
 
 
 def likeness(a: Column, b: Column) -> Column:
