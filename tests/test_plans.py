@@ -5,8 +5,10 @@ from __future__ import annotations
 import os
 
 import pytest
+from pyspark.sql import functions as F
 
 from compare import data_dir
+from transloom.operators import nodes
 from transloom.plans import code, corpus, mappings, migration, quality, translate, whatif
 
 JOBS = {
@@ -65,3 +67,12 @@ def test_files_are_parsed_once(spark, job):
                                  migration.import_closure, translate.type_declarations])
 def test_jobs_that_reuse_nodes_read_them_back(spark, job):
     assert "MapInArrow" not in _plan(job(spark, os.path.join(data_dir(), "sf0.001")))
+
+
+@pytest.mark.parametrize("parse", [nodes.python_nodes, nodes.python_classes, nodes.parse_status])
+def test_files_of_one_partition_are_parsed_by_many_tasks(spark, parse):
+    files = [("r", f"{i}.py", "python", f"class C{i}: pass") for i in range(64)]
+    texts = spark.createDataFrame(files, "repo string, path string, language string, text string").coalesce(1)
+    parsed = parse(texts).select("path", F.spark_partition_id().alias("task")).distinct().collect()
+    assert sorted(r["path"] for r in parsed) == sorted(f[1] for f in files)
+    assert len({r["task"] for r in parsed}) > 4
