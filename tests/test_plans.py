@@ -69,10 +69,13 @@ def test_jobs_that_reuse_nodes_read_them_back(spark, job):
     assert "MapInArrow" not in _plan(job(spark, os.path.join(data_dir(), "sf0.001")))
 
 
+@pytest.mark.parametrize("joined", [False, True])
 @pytest.mark.parametrize("parse", [nodes.python_nodes, nodes.python_classes, nodes.parse_status])
-def test_files_of_one_partition_are_parsed_by_many_tasks(spark, parse):
+def test_files_of_one_partition_are_parsed_by_many_tasks(spark, parse, joined):
     files = [("r", f"{i}.py", "python", f"class C{i}: pass") for i in range(64)]
     texts = spark.createDataFrame(files, "repo string, path string, language string, text string").coalesce(1)
+    if joined:  # such a join leaves its rows dealt by the same keys, in few partitions
+        texts = texts.join(texts.select("repo", "path").hint("merge"), ["repo", "path"], "left_semi")
     parsed = parse(texts).select("path", F.spark_partition_id().alias("task")).distinct().collect()
     assert sorted(r["path"] for r in parsed) == sorted(f[1] for f in files)
     assert len({r["task"] for r in parsed}) > 4
