@@ -1,4 +1,4 @@
-"""Parsed rows leave a worker in batches of limited size, however many files arrive at once."""
+"""Parsed rows hold the source's own text, and leave a worker in batches of limited size, however many files arrive at once."""
 
 import pyarrow as pa
 
@@ -31,3 +31,9 @@ def test_nodes_of_many_documents_leave_in_small_batches():
     sizes = [b.num_rows for b in pyparse.documents_to_rows([_batch("document", [document] * 30)])]
     assert sum(sizes) == 30 * (LINES + 1)
     assert max(sizes) <= pyparse.BATCH_ROWS + LINES
+
+
+def test_node_text_is_cut_by_bytes_and_lines():
+    text = "é = 'ü' + x\r\nfor i in (1,\r\n  é): pass\ry = (x)\n"
+    rows = pa.Table.from_batches(pyparse.nodes_of_batches([_batch("text", [text])])).to_pylist()
+    assert [(r["name"], r["value"], r["line"]) for r in rows[1:]] == [("é", "'ü' + x", 1), ("i", "(1,\r\n  é)", 2), ("y", "x", 4)]
