@@ -63,6 +63,12 @@ def test_files_are_parsed_once(spark, job):
     assert _plan(job(spark, os.path.join(data_dir(), "sf0.001"))).count("MapInArrow") == 1
 
 
+@pytest.mark.parametrize("job", [translate.file_skeletons, translate.translated, migration.corpus_nodes, migration.match_idioms])
+def test_the_feed_is_merged_once(spark, job):
+    """Jobs that use texts several times read back what one merge of the feed wrote."""
+    assert not [f for f in job(spark, os.path.join(data_dir(), "sf0.001")).inputFiles() if "source_files" in f]
+
+
 @pytest.mark.parametrize("job", [migration.find_nodes, migration.import_usage, migration.migration_readiness,
                                  migration.import_closure, translate.type_declarations])
 def test_jobs_that_reuse_nodes_read_them_back(spark, job):

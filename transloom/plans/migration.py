@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from transloom.operators import changes, extract, files, graphs, migrate, nodes, waves
-from transloom.plans.code import manifest_packages, source_texts
+from transloom.plans.code import manifest_packages, source_texts, written_texts
 from transloom.plans.mappings import resolved_mappings
 from transloom.session import ensure_utc, new_run_dir
 from transloom.sources.sinks import write_table
@@ -35,7 +35,7 @@ def python_nodes(spark: SparkSession, base: str) -> DataFrame:
 
 
 def corpus_nodes(spark: SparkSession, base: str) -> DataFrame:
-    return nodes.corpus_nodes(source_texts(spark, base))
+    return nodes.corpus_nodes(written_texts(spark, base))
 
 
 def find_nodes(spark: SparkSession, base: str, kind: str = "function",
@@ -83,7 +83,7 @@ def map_dependencies(spark: SparkSession, base: str) -> DataFrame:
 
 
 def match_idioms(spark: SparkSession, base: str) -> DataFrame:
-    texts = source_texts(spark, base)
+    texts = written_texts(spark, base)
     tree = nodes.tree_nodes(nodes.python_nodes(texts))
     return migrate.match_idioms(tree, extract.java_nodes(texts), Tables(spark, base).idiom_rules)
 
