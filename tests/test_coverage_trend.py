@@ -30,3 +30,14 @@ def test_coverage_equals_that_of_the_files_live_at_a_month_end(spark):
             mapped.update(t for t in ("rust", "go") if all((t, a) in known for a in used))
         assert every > 0
         assert all(got[month, t] == (every, mapped[t], 100 * mapped[t] / every) for t in ("rust", "go"))
+
+
+def test_month_end_totals_of_open_repeated_and_undated_spans(spark):
+    month = lambda number: dt.datetime(2026, number, 1)
+    spans = [("a", month(1), month(3), 2), ("a", month(2), None, 5), ("a", month(2), None, 5), ("a", None, month(2), 7),
+             ("b", month(3), month(4), None), ("b", month(2), month(6), 1), (None, month(4), None, 3), ("c", month(5), None, 1)]
+    table = spark.createDataFrame(spans, "name string, month timestamp, end timestamp, n int")
+    got = changes.month_end_totals(table, F.lit(month(4)), "name", ["n"]).collect()
+    # The span without a first month only takes its measure off, at its end.
+    assert Counter((r.name, r.month.month, r.n) for r in got) == Counter([
+        ("a", 1, 2), ("a", 2, 5), ("a", 3, 3), ("a", 4, 3), ("b", 2, 1), ("b", 3, 1), ("b", 4, 1), (None, 4, 3)])

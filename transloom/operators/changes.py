translation_coverage_trend: parse every content once

Symptom: Counting functions per month end took most of its time in Python workers, and the parsing stage ran twice.
Evidence: The plan held two MapInArrow steps over the same 3,701 contents. The month totals read the spans once for their starts and once for their ends, and each reading parsed everything again.
Fix: Both changes of a span, its start and its end, now come from one row, so what the spans are computed from runs once. language_trend uses the same totals.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 2169 -> 1180 s, shuffle 3.37 -> 1.87 GB, spill 0.00 -> 0.00 GB, read 1.49 -> 1.49 GB, longest task 12 -> 10 s, peak JVM execution memory of a task 238 -> 271 MB; at 6 GB of input CPU 11465 -> 5830 s, shuffle 20.60 -> 11.25 GB, spill 0.00 -> 0.00 GB, read 8.93 -> 8.94 GB, longest task 35 -> 34 s, peak JVM execution memory of a task 218 -> 240 MB; with hot keys, at 1 GB of input CPU 2081 -> 1190 s, shuffle 3.38 -> 1.88 GB, spill 0.00 -> 0.00 GB, read 1.49 -> 1.49 GB, longest task 10 -> 11 s, peak JVM execution memory of a task 238 -> 271 MB.

@@ -259,11 +259,13 @@ def month_end_totals(spans: DataFrame, last_month: Column, group: str, measures:
     """``month``, ``group`` and the sum of each measure over the spans that cover the month, while the first is above 0.
 
     Each span adds its measures at its first month and takes them off after its last. Those changes are summed per
-    group and month, and a running total gives the sums, so spans are never expanded over months.
+    group and month, and a running total gives the sums, so spans are never expanded over months. Both changes of a
+    span come from one row, so that the spans are computed once.
     """
-    starts = spans.select(group, "month", *measures)
-    ends = spans.filter(F.col("end").isNotNull()).select(group, F.col("end").alias("month"), *[(-F.col(m)).alias(m) for m in measures])
-    deltas = (starts.unionByName(ends).filter(F.col("month") <= last_month)
+    start = F.struct("month", *measures)
+    end = F.struct(F.col("end").alias("month"), *[(-F.col(m)).alias(m) for m in measures])
+    deltas = (spans.select(group, F.explode(F.array(start, end)).alias("change")).select(group, "change.*")
+              .filter(F.col("month") <= last_month)
               .groupBy(group, "month").agg(*[F.sum(m).alias(m) for m in measures]))
     in_order = Window.partitionBy(group).orderBy("month")
     so_far = in_order.rowsBetween(Window.unboundedPreceding, 0)
