translation_coverage_trend: leave other languages out before ranking

Symptom: The job counts Python functions, yet it hashed, ranked and shuffled the versions and contents of files in every language.
Evidence: The language was tested only after the windows that rank versions, and not at all where contents are looked up, so 15,325 rows reached the step that picks the contents to parse.
Fix: The feed is cut to Python files before both steps. Months still come from all rows.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 2169 -> 1180 s, shuffle 3.37 -> 1.87 GB, spill 0.00 -> 0.00 GB, read 1.49 -> 1.49 GB, longest task 12 -> 10 s, peak JVM execution memory of a task 238 -> 271 MB; at 6 GB of input CPU 11465 -> 5830 s, shuffle 20.60 -> 11.25 GB, spill 0.00 -> 0.00 GB, read 8.93 -> 8.94 GB, longest task 35 -> 34 s, peak JVM execution memory of a task 218 -> 240 MB; with hot keys, at 1 GB of input CPU 2081 -> 1190 s, shuffle 3.38 -> 1.88 GB, spill 0.00 -> 0.00 GB, read 1.49 -> 1.49 GB, longest task 10 -> 11 s, peak JVM execution memory of a task 238 -> 271 MB.

@@ -141,8 +141,9 @@ def translation_coverage_trend(spark: SparkSession, base: str) -> DataFrame:
     """
     ensure_utc(spark)
     feed = Tables(spark, base).source_files
-    spans = write_table(changes.live_spans(feed).filter(F.col("language") == "python"), f"{new_run_dir(spark, 'spans')}/spans")
-    texts = changes.contents_of(feed, spans).select(F.lit("").alias("repo"), F.col("content_sha").alias("path"), F.lit("python").alias("language"),
+    python = files.detect_language(feed, "python")  # before versions are hashed, ranked and shuffled
+    spans = write_table(changes.live_spans(python), f"{new_run_dir(spark, 'spans')}/spans")
+    texts = changes.contents_of(python, spans).select(F.lit("").alias("repo"), F.col("content_sha").alias("path"), F.lit("python").alias("language"),
                                                     files.decoded_text(F.col("content")).alias("text"))
     counts = migrate.mapped_functions(nodes.tree_nodes(nodes.python_nodes(texts)), resolved_mappings(spark, base))
     live = spans.join(counts.drop("repo").withColumnRenamed("path", "content_sha"), "content_sha")
