@@ -58,6 +58,12 @@ def test_profiles_read_the_feed_once_and_shuffle_no_content(spark):
     assert plan.count("FileScan parquet") == 1 and "Join" not in plan
 
 
+@pytest.mark.parametrize("job", [code.source_texts, code.manifest_texts])
+def test_live_texts_take_one_reading_of_the_feed(spark, job):
+    plan = _plan(job(spark, os.path.join(data_dir(), "sf0.001")))
+    assert plan.count("FileScan parquet") == 1 and "Join" not in plan
+
+
 @pytest.mark.parametrize("job", [translate.file_skeletons, translate.translated, migration.corpus_nodes, migration.translation_coverage_trend])
 def test_files_are_parsed_once(spark, job):
     assert _plan(job(spark, os.path.join(data_dir(), "sf0.001"))).count("MapInArrow") == 1

@@ -50,3 +50,19 @@ def test_equal_content_is_no_change(spark):
     feed = spark.createDataFrame([(*r, r[-1]) for r in rows], "repo string, path string, op string, content binary, commit_sha string, committed_at timestamp, ingested_at timestamp")
     got = {r.path: (r.change, r.content and bytes(r.content)) for r in changes.changed_files(feed, F.lit(at(2)), F.lit(at(5))).collect()}
     assert got == {"new.py": ("added", b"y"), "gone.py": ("removed", None), "edited.py": ("modified", b"2")}
+
+
+def test_odd_versions_of_live_and_changed_files(spark):
+    """Rows without a repository or path, repeated rows, ties, empty files and deletes that carry content."""
+    at = lambda day: dt.datetime(2026, 1, day)
+    rows = [(None, "a.py", "upsert", b"1", "a", at(3)), ("r", None, "upsert", b"1", "a", at(3)), (None, "b.py", "upsert", b"1", "a", at(1)),
+            (None, "b.py", "delete", None, "b", at(3)), ("r", "twice.py", "upsert", b"2", "a", at(3)), ("r", "twice.py", "upsert", b"2", "a", at(3)),
+            ("r", "twice.py", "upsert", b"1", None, at(3)), ("r", "empty.py", "upsert", b"", None, at(3)), ("r", "empty.py", "upsert", b"x", None, at(1)),
+            ("r", "gone.py", "upsert", b"x", "a", at(1)), ("r", "gone.py", "delete", b"y", "a", at(3)), ("r", "tie.py", "upsert", b"x", "a", at(3)),
+            ("r", "tie.py", "delete", None, None, at(3)), ("r", "broken.py", "upsert", b"x", "a", at(1)), ("r", "broken.py", "upsert", None, "b", at(3))]
+    feed = spark.createDataFrame([(*r, r[-1]) for r in rows], "repo string, path string, op string, content binary, commit_sha string, committed_at timestamp, ingested_at timestamp")
+    live = {(r.repo, r.path): (bytes(r.content), r.commit_sha, r.committed_at, r.n_versions) for r in changes.current_files(feed).collect()}
+    assert live == {("r", "twice.py"): (b"2", "a", at(3), 2), ("r", "empty.py"): (b"", None, at(3), 2), ("r", "broken.py"): (b"x", "a", at(1), 1)}
+    changed = {(r.repo, r.path): (r.change, None if r.content is None else bytes(r.content)) for r in changes.changed_files(feed, F.lit(at(2)), F.lit(at(5))).collect()}
+    assert changed == {(None, "a.py"): ("added", None), ("r", None): ("added", None), (None, "b.py"): ("removed", None), ("r", "twice.py"): ("added", b"2"),
+                       ("r", "empty.py"): ("modified", b""), ("r", "gone.py"): ("removed", None)}
