@@ -8,8 +8,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from compare import data_dir
-from transloom.operators import nodes
+from transloom.operators import changes, nodes
 from transloom.plans import code, corpus, mappings, migration, quality, translate, whatif
+from transloom.sources.tables import Tables
 
 JOBS = {
     "repo_profiles": corpus.repo_profiles, "detect_language": corpus.detect_language,
@@ -64,6 +65,13 @@ def test_live_texts_take_one_reading_of_the_feed(spark, job):
     assert plan.count("FileScan parquet") == 1 and "Join" not in plan
 
 
+def test_changed_files_take_one_reading_of_the_feed(spark):
+    feed = Tables(spark, os.path.join(data_dir(), "sf0.001")).source_files
+    moment = lambda text: F.lit(text).cast("timestamp")
+    plan = _plan(changes.changed_files(feed, moment("2026-05-01"), moment("2026-06-01")))
+    assert plan.count("FileScan parquet") == 1 and "Join" not in plan
+
+
 @pytest.mark.parametrize("job", [translate.file_skeletons, translate.translated, migration.corpus_nodes, migration.translation_coverage_trend])
 def test_files_are_parsed_once(spark, job):
     assert _plan(job(spark, os.path.join(data_dir(), "sf0.001"))).count("MapInArrow") == 1
